@@ -136,3 +136,25 @@ def sales_wide_table(fact: DataFrame, product_dim: DataFrame, merchant_dim: Data
             .join(staff, "STAFF_ID", "left")
             .select(*FACT_COLUMNS, "PRODUCT_TYPE", "MERCHANT_NAME", "MERCHANT_COUNTRY",
                     "STAFF_NAME"))
+
+
+def pair_lines_by_position(spark, products_path: str, prices_path: str,
+                           fmt: str = "csv") -> DataFrame:
+    """Pair the i-th row of the product-side line feed with the i-th row of the
+    price-side feed, each read in file order; the longer side is cut.  The order id
+    of the price side is neither compared nor returned."""
+    from pyspark.sql import types as T
+
+    from starforge.operators import join_by_position
+    from starforge.sources.shards import read_shard
+
+    left_schema = T.StructType([T.StructField("order_id", T.StringType()),
+                                T.StructField("product_name", T.StringType()),
+                                T.StructField("product_id", T.StringType())])
+    right_schema = T.StructType([T.StructField("order_id", T.StringType()),
+                                 T.StructField("price", T.DoubleType()),
+                                 T.StructField("quantity", T.StringType())])
+    left = read_shard(spark, fmt, products_path, left_schema)
+    right = read_shard(spark, fmt, prices_path, right_schema).drop("order_id")
+    return join_by_position(left, right).select("order_id", "product_name", "product_id",
+                                                "price", "quantity")

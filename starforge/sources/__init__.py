@@ -1 +1,18 @@
-"""sources"""
+"""Readers of the feed formats.
+
+Delimited text and Parquet use Spark's own scans.  Formats Spark has no reader for
+(whole-document JSON in column orientation, HTML tables, XLSX workbooks, pickled data
+frames) are read as ``binaryFile`` rows and decoded on the executors, each file whole
+inside one task, into text columns that Spark then casts to the declared schema.
+"""
+
+from starforge.sources.delimited import scan_csv, scan_tsv
+from starforge.sources.documents import scan_json
+from starforge.sources.feeds import FeedSet, feed_path, read_feed
+from starforge.sources.html import scan_html_table
+from starforge.sources.pickled import scan_pickle
+from starforge.sources.shards import load_feed, scan_parquet
+from starforge.sources.spreadsheet import scan_excel
+
+__all__ = ["FeedSet", "feed_path", "load_feed", "read_feed", "scan_csv", "scan_excel",
+           "scan_html_table", "scan_json", "scan_parquet", "scan_pickle", "scan_tsv"]
