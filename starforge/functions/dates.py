@@ -51,3 +51,22 @@ def week_start(c: Column | str) -> Column:
     """Monday 00:00 of the week holding the timestamp, as timestamp without zone."""
     c = _col(c)
     return F.date_trunc("week", c).cast("timestamp_ntz")
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone (its wall clock
+    read as UTC), independent of the session time zone."""
+    c = _col(c)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def utc_instant(c: Column | str) -> Column:
+    """The instant whose UTC wall clock is the given timestamp without zone."""
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def instant_wall_clock(c: Column | str) -> Column:
+    """Inverse of ``utc_instant``: the UTC wall clock of an instant, without zone."""
+    c = _col(c)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c),
+                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -132,8 +132,7 @@ def fact_orphan_keys(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, str]])
 def late_header_rows(headers: DataFrame, hours: int = 24) -> DataFrame:
     """Header rows delivered more than ``hours`` after their transaction time."""
     dated = headers.withColumn("transaction_date", X.parse_timestamp("transaction_date"))
-    gap = (F.unix_micros(F.col("loaded_at").cast("timestamp"))
-           - F.unix_micros(F.col("transaction_date").cast("timestamp")))
+    gap = X.ntz_micros("loaded_at") - X.ntz_micros("transaction_date")
     return (dated.where(gap > F.lit(hours * 3600 * 1_000_000))
             .select("order_id", "transaction_date", "loaded_at",
                     F.floor(gap / F.lit(3600 * 1_000_000)).cast("bigint").alias("late_hours")))

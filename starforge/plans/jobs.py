@@ -296,3 +296,20 @@ def validate_feed_formats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows breaking the documented value formats, per rule."""
     f = FeedSet(spark, feed_dir)
     return audits.validate_feed_formats({name: f[name] for name in FEED_NAMES})
+
+
+def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Full refresh of the seven tables into a fresh folder; their row counts."""
+    from starforge.plans.refresh import refresh_warehouse, table_counts
+    from starforge.session import scratch_folder
+
+    paths = refresh_warehouse(spark, feed_dir, scratch_folder(spark, "warehouse"))
+    return table_counts(spark, paths)
+
+
+def publish_catalog_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Save the seven tables in the ``warehouse`` catalog database; their columns."""
+    from starforge.plans import refresh
+    from starforge.session import scratch_folder
+
+    return refresh.publish_catalog_tables(spark, feed_dir, scratch_folder(spark, "catalog"))

@@ -452,3 +452,54 @@ VALIDATE_FEED_FORMATS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS rule, "
     f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({ok})) AS BIGINT) AS bad_rows FROM {t}"
     for t, c, r, ok in _RULES_SQL)
+
+WAREHOUSE_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in [("campaign_dimension", CAMPAIGN_DIMENSION_SQL),
+                      ("product_dimension", PRODUCT_DIMENSION_SQL),
+                      ("staff_dimension", STAFF_DIMENSION_SQL),
+                      ("merchant_dimension", MERCHANT_DIMENSION_SQL),
+                      ("user_dimension", USER_DIMENSION_SQL),
+                      ("order_dimension", ORDER_DIMENSION_SQL),
+                      ("transaction_fact", TRANSACTION_FACT_SQL)])
+
+
+def _catalog_rows() -> str:
+    from starforge.schemas import TABLES
+    rows = []
+    for table, schema in TABLES.items():
+        for position, field in enumerate(schema.fields, start=1):
+            rows.append(f"('{table}', '{field.name}', '{field.dataType.simpleString()}', {position})")
+    return ", ".join(rows)
+
+
+PUBLISH_CATALOG_TABLES_SQL = (
+    "SELECT table_name, column_name, data_type, CAST(position AS BIGINT) AS position FROM (VALUES "
+    + _catalog_rows() + ") t(table_name, column_name, data_type, position)")
+
+HOURLY_LOAD_COUNTS_SQL = f"""
+SELECT loaded_at, count(*) AS "rows", count(DISTINCT order_id) AS orders,
+       CAST(sum(CASE WHEN epoch_us(loaded_at) - epoch_us(ts) > 24 * 3600000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
+FROM (SELECT *, {ts('transaction_date')} AS ts FROM order_headers)
+GROUP BY loaded_at
+"""
+
+WEEKLY_ORDERS_WITH_WATERMARK_SQL = f"""
+WITH h AS (SELECT *, {ts('transaction_date')} AS ts FROM order_headers),
+marks AS (
+  SELECT loaded_at,
+         max(hour_max) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 7 DAY AS wm
+  FROM (SELECT loaded_at, max(ts) AS hour_max FROM h GROUP BY loaded_at)),
+kept AS (
+  SELECT h.order_id, date_trunc('week', h.ts) AS week_start
+  FROM h JOIN marks USING (loaded_at)
+  WHERE h.ts IS NOT NULL AND (marks.wm IS NULL OR date_trunc('week', h.ts) + INTERVAL 7 DAY > marks.wm))
+SELECT week_start, count(*) AS "rows", count(DISTINCT order_id) AS orders FROM kept GROUP BY week_start
+"""
+
+APPROX_HEAVY_PRODUCTS_SQL = f"""
+SELECT product_name, est_rows, est_rows / (SELECT count(*) FROM line_feed) AS share
+FROM (SELECT {title('product_name')} AS product_name, count(*) AS est_rows FROM line_feed GROUP BY 1)
+WHERE est_rows >= 0.01 * (SELECT count(*) FROM line_feed)
+"""

@@ -1 +1,6 @@
-"""sinks"""
+"""Publication of warehouse tables: Parquet folders, the Spark catalog and JDBC."""
+
+from starforge.sinks.publish import (catalog_columns, publish_catalog, publish_jdbc,
+                                     write_parquet)
+
+__all__ = ["catalog_columns", "publish_catalog", "publish_jdbc", "write_parquet"]
