@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_writer(output: str):
+def batch_log(output: str):
     """``foreachBatch`` function storing every micro-batch under ``output/batch_id=N``.
 
     A replayed batch overwrites its own folder, so a restart never duplicates rows.

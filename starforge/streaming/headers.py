@@ -11,8 +11,8 @@ from starforge import functions as X
 from starforge.plans.audits import late_header_rows
 from starforge.plans.orders import order_headers_clean
 from starforge.schemas import FEEDS
-from starforge.streaming.common import (batch_writer, latest_per_key, read_log, read_stream,
-                                        run)
+from starforge.streaming.common import (BATCH, batch_log, latest_per_key, read_log,
+                                        read_stream, run)
 
 HEADERS = FEEDS["order_headers"]
 
@@ -60,7 +60,7 @@ def stream_hourly_load_counts(spark: SparkSession, source: str, output: str, che
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"))
              .drop("load_instant"))
-    return run(keyed.writeStream.outputMode("update").foreachBatch(batch_writer(output))
+    return run(keyed.writeStream.outputMode("update").foreachBatch(batch_log(output))
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -81,42 +81,49 @@ def hourly_load_counts(headers: DataFrame) -> DataFrame:
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"))
 
 
-WEEK = "7 days"
-MONDAY_OFFSET = "4 days"
-WEEK_STATE = T.StructType([T.StructField("week_start", T.TimestampNTZType()),
-                           T.StructField("order_id", T.StringType()),
-                           T.StructField("rows", T.LongType())])
+WEEK_COUNTS = T.StructType([T.StructField("week_start", T.TimestampNTZType()),
+                            T.StructField("order_id", T.StringType()),
+                            T.StructField("rows", T.LongType())])
+BATCH_MARKS = T.StructType([T.StructField("max_event_time", T.TimestampNTZType())])
 
 
 def stream_weekly_orders(spark: SparkSession, source: str, output: str, checkpoint: str,
                          files_per_batch: int | None = None,
-                         watermark: str = "7 days") -> StreamingQuery:
-    """Event-time weekly windows (Monday 00:00) over the header stream.
-
-    Rows whose week ends at or before the watermark -- the largest event time of
-    earlier micro-batches minus ``watermark`` -- are dropped by Spark's stateful
-    aggregation; per (week, order) row counts are kept in state and their updates go
-    to an update log that ``weekly_orders_result`` folds into the report.
+                         watermark_days: int = 7) -> StreamingQuery:
+    """Event-time weekly counts (weeks start Monday 00:00) over the header stream.
+
+    Before each micro-batch the watermark is the largest event time of all earlier
+    batches minus ``watermark_days``; rows whose week ends at or before it are
+    dropped.  Spark only promises to keep rows within a watermark, not to drop the
+    later ones, so the rule is applied explicitly: every batch stores its largest
+    event time (one row) and its per (week, order) row counts under its batch id.
+    ``weekly_orders_result`` folds the counts into the report.
     """
+    marks_dir, counts_dir = f"{output}/marks", f"{output}/counts"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumn("ts", X.parse_timestamp("transaction_date"))
+        earlier = read_log(spark, marks_dir, BATCH_MARKS).where(F.col(BATCH) < batch_id)
+        mark = earlier.agg(F.max("max_event_time")).first()[0]
+        kept = timed.where(F.col("ts").isNotNull()).withColumn("week_start", X.week_start("ts"))
+        if mark is not None:
+            limit = F.lit(mark) - F.expr(f"INTERVAL {watermark_days} DAYS")
+            kept = kept.where(F.col("week_start") + F.expr("INTERVAL 7 DAYS") > limit)
+        (kept.groupBy("week_start", "order_id").agg(F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(f"{counts_dir}/{BATCH}={batch_id}"))
+        (timed.agg(F.max("ts").alias("max_event_time"))
+         .write.mode("overwrite").parquet(f"{marks_dir}/{BATCH}={batch_id}"))
+
     stream = read_stream(spark, source, HEADERS, files_per_batch)
-    timed = (stream.withColumn("ts", X.parse_timestamp("transaction_date"))
-             .where(F.col("ts").isNotNull())
-             .withColumn("event_time", X.utc_instant("ts"))
-             .withWatermark("event_time", watermark))
-    counts = (timed.groupBy(F.window("event_time", WEEK, WEEK, MONDAY_OFFSET).alias("w"),
-                            "order_id")
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select(X.instant_wall_clock(F.col("w.start")).alias("week_start"), "order_id",
-                      "rows"))
-    return run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(output))
-               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
 
 
 def weekly_orders_result(spark: SparkSession, output: str) -> DataFrame:
-    """Per week: kept rows and distinct orders, from the update log."""
-    current = latest_per_key(read_log(spark, output, WEEK_STATE), ["week_start", "order_id"])
-    return current.groupBy("week_start").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                             F.count(F.lit(1)).alias("orders"))
+    """Per week: kept rows and distinct orders, from the per-batch counts."""
+    counts = read_log(spark, f"{output}/counts", WEEK_COUNTS)
+    return counts.groupBy("week_start").agg(F.sum("rows").cast("bigint").alias("rows"),
+                                            F.count_distinct("order_id").alias("orders"))
 
 
 def weekly_orders_with_watermark(headers: DataFrame, watermark_days: int = 7) -> DataFrame:
