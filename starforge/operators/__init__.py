@@ -15,6 +15,9 @@ from starforge.operators.keys import (bump_duplicate_ids, reassign_duplicate_ids
 from starforge.operators.positions import with_dense_position, with_split_position
 from starforge.operators.sets import add_default_member, union_distinct, union_shards
 
+# Name of the dense positional numbering in the operator catalog of the README.
+with_row_position = with_dense_position
+
 __all__ = [
     "add_default_member", "broadcast_if_small", "bump_duplicate_ids", "cast_columns",
     "dedup_counts", "distinct_rows", "distinct_values", "drop_columns", "drop_first_column",
@@ -23,5 +26,6 @@ __all__ = [
     "join_left_default", "keep_first", "keep_referenced", "key_uniqueness", "lookup_by_name",
     "null_safe_join", "reassign_duplicate_ids", "reconcile_shards", "rekey_assignments",
     "rename_columns", "select_columns", "union_distinct", "union_shards", "unused_ids",
-    "update_where", "used_numbers", "with_dense_position", "with_split_position",
+    "update_where", "used_numbers", "with_dense_position", "with_row_position",
+    "with_split_position",
 ]

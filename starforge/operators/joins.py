@@ -111,5 +111,6 @@ def lookup_by_name(lines: DataFrame, catalog: DataFrame, name_col: str = "produc
     when small, which also keeps a product that holds a tenth of all lines from
     landing in a single shuffle partition.
     """
-    keyed = lines.withColumn(catalog_name, title_case(name_col))
+    keyed = (lines.withColumn("_title", title_case(name_col)).drop(name_col)
+             .withColumnRenamed("_title", catalog_name))
     return keyed.join(broadcast_if_small(catalog), catalog_name, "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge import functions as X
 from starforge.lookups import NO_CAMPAIGN_ID
-from starforge.operators import broadcast_if_small, join_left_default
+from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name
 
 LINE_COLUMNS = ["ORDER_ID", "PRODUCT_NAME", "QUANTITY", "PRODUCT_ID", "PRODUCT_PRICE"]
 FACT_COLUMNS = LINE_COLUMNS + ["MERCHANT_ID", "STAFF_ID", "USER_ID", "CAMPAIGN_ID"]
@@ -19,12 +19,10 @@ FACT_COLUMNS = LINE_COLUMNS + ["MERCHANT_ID", "STAFF_ID", "USER_ID", "CAMPAIGN_I
 
 def resolve_lines(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Lines matched to the product dimension by title-cased name, before distinct."""
-    catalog = broadcast_if_small(product_dim.select("PRODUCT_NAME", "PRODUCT_ID",
-                                                    "PRODUCT_PRICE"))
-    keyed = lines.select(F.col("order_id").alias("ORDER_ID"),
-                         X.title_case("product_name").alias("PRODUCT_NAME"),
+    catalog = product_dim.select("PRODUCT_NAME", "PRODUCT_ID", "PRODUCT_PRICE")
+    keyed = lines.select(F.col("order_id").alias("ORDER_ID"), "product_name",
                          X.normalize_quantity("quantity").alias("QUANTITY"))
-    return keyed.join(catalog, "PRODUCT_NAME", "inner").select(*LINE_COLUMNS)
+    return lookup_by_name(keyed, catalog).select(*LINE_COLUMNS)
 
 
 def order_lines_clean(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -69,7 +67,8 @@ def order_assignments(order_merchants: DataFrame) -> DataFrame:
 
     Padding after the distinct keeps an order listed under both spellings twice.
     """
-    distinct = order_merchants.select("order_id", "merchant_id", "staff_id").distinct()
+    distinct = (order_merchants.select("order_id", "merchant_id", "staff_id")
+                .repartition("order_id").distinct())
     return distinct.select("order_id", X.pad_id("merchant_id").alias("merchant_id"), "staff_id")
 
 
@@ -79,26 +78,29 @@ def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
 
     H: headers full-joined with delays (missing delay 0).  F: each order with clean
     lines, left-joined with its links, flag Yes/No (NULL flag or no link is No).
-    Output: distinct rows of F inner join H.  Lines are reduced to distinct order
-    ids before the link join.
+    Output: distinct rows of F inner join H.
+
+    Because only orders of F survive, F inner join H is computed as F left join
+    headers left join delays, keeping rows where a header or a delay matched: the
+    same rows, with every join on the order id so no side is shuffled twice.
     """
-    h = (headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE")
-         .join(delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days"),
-               "ORDER_ID", "full")
-         .select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
-                 F.coalesce(F.col("delay_in_days"), F.lit(0)).cast("bigint")
-                 .alias("ORDER_DELAYS_IN_DAYS")))
     ordered = lines.select("ORDER_ID").distinct()
     flags = (ordered.join(links.select(F.col("order_id").alias("ORDER_ID"), "availed"),
                           "ORDER_ID", "left")
              .select("ORDER_ID", X.flag_label(F.coalesce(F.col("availed"), F.lit(0)))
                      .alias("ORDER_AVAILED"))
              .distinct())
-    return (flags.join(h, "ORDER_ID", "inner")
-            .select("ORDER_ID", "ORDER_AVAILED", F.col("ESTIMATED_ARRIVAL")
-                    .alias("ORDER_ESTIMATED_ARRIVAL"),
-                    F.col("TRANSACTION_DATE").alias("ORDER_TRANSACTION_DATE"),
-                    "ORDER_DELAYS_IN_DAYS")
+    heads = headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
+                           F.lit(True).alias("_header"))
+    waits = delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days",
+                          F.lit(True).alias("_delay"))
+    joined = (flags.join(heads, "ORDER_ID", "left").join(waits, "ORDER_ID", "left")
+              .where(F.col("_header").isNotNull() | F.col("_delay").isNotNull()))
+    return (joined.select("ORDER_ID", "ORDER_AVAILED",
+                          F.col("ESTIMATED_ARRIVAL").alias("ORDER_ESTIMATED_ARRIVAL"),
+                          F.col("TRANSACTION_DATE").alias("ORDER_TRANSACTION_DATE"),
+                          F.coalesce(F.col("delay_in_days"), F.lit(0)).cast("bigint")
+                          .alias("ORDER_DELAYS_IN_DAYS"))
             .distinct())
 
 

@@ -54,7 +54,8 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
         write_parquet(tables[name].to(TABLES[name]), path)
         paths[name] = path
         if database:
-            publish_catalog(spark.read.parquet(path), database, name, TABLES[name])
+            publish_catalog(spark.read.parquet(path), database, name, TABLES[name],
+                            location=f"{output_root.rstrip('/')}/_catalog/{database}/{name}")
     return paths
 
 

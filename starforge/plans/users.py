@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starforge import functions as X
 from starforge.lookups import FREE_ID_HIGH, FREE_ID_LOW
-from starforge.operators import reassign_duplicate_ids, rekey_assignments, unused_ids
+from starforge.operators import (impute_where, join_composite, reassign_duplicate_ids,
+                                 rekey_assignments, unused_ids)
 
 
 def user_profiles_clean(profiles: DataFrame, low: int = FREE_ID_LOW,
@@ -43,15 +44,13 @@ def user_jobs_clean(jobs: DataFrame, low: int = FREE_ID_LOW,
                     high: int = FREE_ID_HIGH) -> DataFrame:
     """Re-key repeated ids and give students without a job level the level Student."""
     rekeyed = reassign_duplicate_ids(jobs, "user_id", "idx", low, high)
-    level = F.when(F.col("job_level").isNull() & (F.col("job_title") == "Student"),
-                   F.lit("Student")).otherwise(F.col("job_level"))
-    return rekeyed.select("user_id", "name", "job_title", level.alias("job_level"))
+    filled = impute_where(rekeyed, "job_level", F.col("job_title") == "Student", "Student")
+    return filled.select("user_id", "name", "job_title", "job_level")
 
 
 def user_dimension(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> DataFrame:
     """Users present in all three cleaned feeds, matched on exact (user_id, name)."""
-    keys = ["user_id", "name"]
-    joined = profiles.join(cards, keys, "inner").join(jobs, keys, "inner")
+    joined = join_composite([profiles, cards, jobs], ["user_id", "name"])
     return joined.select(
         F.col("user_id").alias("USER_ID"),
         F.col("creation_date").alias("USER_CREATION_DATE"),

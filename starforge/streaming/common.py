@@ -45,7 +45,7 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_log(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """All batches written by ``batch_writer`` (empty when nothing was written)."""
+    """All batches written by ``batch_log`` (empty when nothing was written)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(output)
