@@ -23,18 +23,30 @@ def capitalize_first(token: Column) -> Column:
     return F.concat(F.upper(F.substring(token, 1, 1)), F.lower(F.substring(token, 2, _REST)))
 
 
+_MARK = "\u0001 "
+
+
+def _title_case_by_runs(c: Column) -> Column:
+    runs = F.regexp_extract_all(c, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    fixed = F.transform(
+        runs, lambda r: F.when(r.rlike(f"^[{_CASED}]"), capitalize_first(r)).otherwise(r))
+    return F.array_join(fixed, "")
+
+
 def title_case(c: Column | str) -> Column:
     """Title case with the rule of Python's ``str.title``.
 
     A cased letter is upper-cased when the character before it is not a cased letter
     and lower-cased otherwise, so ``men's t-shirt 3d`` becomes ``Men'S T-Shirt 3D``.
-    (Spark's ``initcap`` only looks at spaces.)  The text is cut into runs of cased
-    and non-cased characters and each cased run is capitalized.
+    Spark's ``initcap`` only starts words after spaces, so a space-ended marker is
+    put after every non-cased character, ``initcap`` capitalizes the letter after
+    each marker, and the markers are removed -- three code-generated string
+    operations.  Text that already holds the marker is cased run by run instead.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    fixed = F.transform(
-        runs, lambda r: F.when(r.rlike(f"^[{_CASED}]"), capitalize_first(r)).otherwise(r))
-    return F.array_join(fixed, "")
+    c = _col(c)
+    marked = F.regexp_replace(c, f"([^{_CASED}])", "$1" + _MARK)
+    fast = F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
+    return F.when(F.instr(c, _MARK[0]) > 0, _title_case_by_runs(c)).otherwise(fast)
 
 
 def standardize_street(c: Column | str) -> Column:
