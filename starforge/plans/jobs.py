@@ -313,3 +313,20 @@ def publish_catalog_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     from starforge.session import scratch_folder
 
     return refresh.publish_catalog_tables(spark, feed_dir, scratch_folder(spark, "catalog"))
+
+
+def campaign_sales_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly fact sales per campaign."""
+    w = Warehouse(spark, feed_dir)
+    return reports.campaign_sales_by_month(w.transaction_fact, w.order_headers_clean)
+
+
+def sales_by_merchant_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fact sales per merchant country."""
+    w = Warehouse(spark, feed_dir)
+    return reports.sales_by_merchant_country(w.transaction_fact, w.merchant_dimension)
+
+
+def monthly_repeat_buyers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Buyers and repeat buyers per month."""
+    return reports.monthly_repeat_buyers(FeedSet(spark, feed_dir)["order_headers"])

@@ -170,3 +170,47 @@ def approx_delay_percentiles(delays: DataFrame,
                          F.col("_v").alias("delay_days"))
     return (values.select(F.inline(pairs))
             .select(F.col("percentile").cast("double"), F.col("delay_days").cast("bigint")))
+
+
+def campaign_sales_by_month(fact: DataFrame, headers: DataFrame) -> DataFrame:
+    """Fact sales per calendar month of the order date and campaign (the default
+    no-campaign member is its own group): orders, fact rows and summed prices."""
+    dated = (fact.join(order_dates(headers), "ORDER_ID", "inner")
+             .withColumn("month", F.trunc(F.to_date("order_date"), "month")))
+    return dated.groupBy("month", "CAMPAIGN_ID").agg(
+        F.count_distinct("ORDER_ID").alias("orders"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum(X.price_decimal("PRODUCT_PRICE")).cast(MONEY).alias("total_price"))
+
+
+def sales_by_merchant_country(fact: DataFrame, merchant_dim: DataFrame) -> DataFrame:
+    """Fact sales per merchant country (NULL when the merchant has no dimension row):
+    fact rows, distinct orders and merchants, summed prices.  The fact is first
+    reduced to one row per merchant, so only that small table meets the dimension."""
+    per_merchant = fact.groupBy("MERCHANT_ID").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum(X.price_decimal("PRODUCT_PRICE")).alias("total_price"))
+    orders_per = fact.select("MERCHANT_ID", "ORDER_ID").distinct()
+    countries = broadcast_if_small(merchant_dim.select("MERCHANT_ID", "MERCHANT_COUNTRY"))
+    sales = (per_merchant.join(countries, "MERCHANT_ID", "left")
+             .groupBy("MERCHANT_COUNTRY").agg(
+                 F.sum("fact_rows").cast("bigint").alias("fact_rows"),
+                 F.count(F.lit(1)).alias("merchants"),
+                 F.sum("total_price").cast(MONEY).alias("total_price")))
+    orders = (orders_per.join(countries, "MERCHANT_ID", "left")
+              .groupBy("MERCHANT_COUNTRY").agg(F.count_distinct("ORDER_ID").alias("orders")))
+    return (sales.join(orders, sales["MERCHANT_COUNTRY"].eqNullSafe(orders["MERCHANT_COUNTRY"]))
+            .select(sales["MERCHANT_COUNTRY"], "orders", "fact_rows", "merchants", "total_price"))
+
+
+def monthly_repeat_buyers(headers: DataFrame) -> DataFrame:
+    """Per calendar month of the transaction date: users who ordered, users with two
+    or more distinct orders, and the share of repeat buyers."""
+    dated = (headers.withColumn("month", F.trunc(F.to_date(X.parse_timestamp("transaction_date")),
+                                                  "month"))
+             .where(F.col("month").isNotNull() & F.col("user_id").isNotNull()))
+    per_user = dated.groupBy("month", "user_id").agg(F.count_distinct("order_id").alias("n"))
+    return (per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).cast("bigint").alias("repeat_buyers"))
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers")))

@@ -503,3 +503,28 @@ SELECT product_name, est_rows, est_rows / (SELECT count(*) FROM line_feed) AS sh
 FROM (SELECT {title('product_name')} AS product_name, count(*) AS est_rows FROM line_feed GROUP BY 1)
 WHERE est_rows >= 0.01 * (SELECT count(*) FROM line_feed)
 """
+
+CAMPAIGN_SALES_BY_MONTH_SQL = _with(DATED_FACT_CTE, """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, f.CAMPAIGN_ID,
+       count(DISTINCT f.ORDER_ID) AS orders, count(*) AS fact_rows,
+       CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
+FROM fact f JOIN order_dates o ON o.ORDER_ID = f.ORDER_ID
+GROUP BY 1, 2""")
+
+SALES_BY_MERCHANT_COUNTRY_SQL = _with(FACT_CTE + "," + MERCHANT_CTE, """
+SELECT m.MERCHANT_COUNTRY, count(DISTINCT f.ORDER_ID) AS orders, count(*) AS fact_rows,
+       count(DISTINCT f.MERCHANT_ID) + max(CASE WHEN f.MERCHANT_ID IS NULL THEN 1 ELSE 0 END) AS merchants,
+       CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
+FROM fact f LEFT JOIN merchant_dim m ON m.MERCHANT_ID = f.MERCHANT_ID
+GROUP BY m.MERCHANT_COUNTRY""")
+
+MONTHLY_REPEAT_BUYERS_SQL = f"""
+SELECT month, count(*) AS buyers, CAST(sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
+       sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) / count(*) AS repeat_share
+FROM (SELECT CAST(date_trunc('month', {ts('transaction_date')}) AS DATE) AS month, user_id,
+             count(DISTINCT order_id) AS n
+      FROM order_headers
+      WHERE user_id IS NOT NULL AND {ts('transaction_date')} IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY month
+"""

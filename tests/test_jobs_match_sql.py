@@ -3,7 +3,7 @@
 
 import pytest
 
-from starforge.plans import jobs
+from starforge.plans import jobs, streams
 from starforge.plans import sql as S
 from tests.helpers import assert_same, data_dir, duck
 
@@ -51,6 +51,18 @@ CASES = {
     "fact_orphan_keys": (jobs.fact_orphan_keys, S.FACT_ORPHAN_KEYS_SQL),
     "late_header_rows": (jobs.late_header_rows, S.LATE_HEADER_ROWS_SQL),
     "validate_feed_formats": (jobs.validate_feed_formats, S.VALIDATE_FEED_FORMATS_SQL),
+    "campaign_sales_by_month": (jobs.campaign_sales_by_month, S.CAMPAIGN_SALES_BY_MONTH_SQL),
+    "sales_by_merchant_country": (jobs.sales_by_merchant_country,
+                                  S.SALES_BY_MERCHANT_COUNTRY_SQL),
+    "monthly_repeat_buyers": (jobs.monthly_repeat_buyers, S.MONTHLY_REPEAT_BUYERS_SQL),
+    "approx_heavy_products": (jobs.approx_heavy_products, S.APPROX_HEAVY_PRODUCTS_SQL),
+    "warehouse_refresh": (jobs.warehouse_refresh, S.WAREHOUSE_REFRESH_SQL),
+    "hourly_load_counts": (streams.hourly_load_counts, S.HOURLY_LOAD_COUNTS_SQL),
+    "weekly_orders_with_watermark": (streams.weekly_orders_with_watermark,
+                                     S.WEEKLY_ORDERS_WITH_WATERMARK_SQL),
+    "order_headers_stream": (streams.order_headers_stream, S.ORDER_HEADERS_CLEAN_SQL),
+    "transaction_fact_stream": (streams.transaction_fact_stream, S.TRANSACTION_FACT_SQL),
+    "order_dimension_stream": (streams.order_dimension_stream, S.ORDER_DIMENSION_SQL),
 }
 
 ORDERED = {
