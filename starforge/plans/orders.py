@@ -72,24 +72,26 @@ def order_assignments(order_merchants: DataFrame) -> DataFrame:
     return distinct.select("order_id", X.pad_id("merchant_id").alias("merchant_id"), "staff_id")
 
 
-def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
-                    lines: DataFrame) -> DataFrame:
-    """Order dimension from the staged feeds.
+def order_flags(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct (order, campaign-use flag) for every order with clean lines: the line
+    orders left-joined with their links; availed 1 is Yes, 0, NULL or no link No,
+    anything else NULL.  Lines are reduced to distinct order ids before the join."""
+    ordered = lines.select("ORDER_ID").distinct()
+    return (ordered.join(links.select(F.col("order_id").alias("ORDER_ID"), "availed"),
+                         "ORDER_ID", "left")
+            .select("ORDER_ID", X.flag_label(F.coalesce(F.col("availed"), F.lit(0)))
+                    .alias("ORDER_AVAILED"))
+            .distinct())
+
 
-    H: headers full-joined with delays (missing delay 0).  F: each order with clean
-    lines, left-joined with its links, flag Yes/No (NULL flag or no link is No).
-    Output: distinct rows of F inner join H.
+def order_rows(flags: DataFrame, headers: DataFrame, delays: DataFrame) -> DataFrame:
+    """Order dimension rows of the flagged orders: flags inner join (headers full join
+    delays), missing delay 0, distinct.
 
-    Because only orders of F survive, F inner join H is computed as F left join
-    headers left join delays, keeping rows where a header or a delay matched: the
-    same rows, with every join on the order id so no side is shuffled twice.
+    Because only flagged orders survive, the full join is computed as flags left
+    join headers left join delays, keeping rows where a header or a delay matched:
+    the same rows, with every join on the order id so no side is shuffled twice.
     """
-    ordered = lines.select("ORDER_ID").distinct()
-    flags = (ordered.join(links.select(F.col("order_id").alias("ORDER_ID"), "availed"),
-                          "ORDER_ID", "left")
-             .select("ORDER_ID", X.flag_label(F.coalesce(F.col("availed"), F.lit(0)))
-                     .alias("ORDER_AVAILED"))
-             .distinct())
     heads = headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
                            F.lit(True).alias("_header"))
     waits = delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days",
@@ -104,6 +106,13 @@ def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
             .distinct())
 
 
+def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
+                    lines: DataFrame) -> DataFrame:
+    """Order dimension from the staged feeds: headers full-joined with delays
+    (missing delay 0), combined with each line order's campaign-use flag, distinct."""
+    return order_rows(order_flags(links, lines), headers, delays)
+
+
 def transaction_fact(lines: DataFrame, assignments: DataFrame, headers: DataFrame,
                      links: DataFrame) -> DataFrame:
     """Clean lines joined to assignments, the header's user and the campaign link.

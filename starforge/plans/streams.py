@@ -14,6 +14,7 @@ from starforge.session import scratch_folder
 from starforge.sources.feeds import FeedSet
 from starforge.streaming import headers as H
 from starforge.streaming import orders as O
+from starforge.streaming.common import stage_once
 
 
 def feed_stream_source(feed_dir: str, name: str) -> str:
@@ -47,9 +48,12 @@ def transaction_fact_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fact rows appended by the streaming job as lines arrive."""
     root = scratch_folder(spark, "fact-stream")
     w = Warehouse(spark, feed_dir)
+    static = {name: stage_once(getattr(w, name), f"{root}/static/{name}") for name in (
+        "product_dimension", "order_assignments", "order_headers_clean", "order_campaign_links")}
     O.stream_transaction_fact(spark, feed_stream_source(feed_dir, "line_feed"), f"{root}/out",
-                              f"{root}/checkpoint", w.product_dimension, w.order_assignments,
-                              w.order_headers_clean, w.order_campaign_links)
+                              f"{root}/checkpoint", static["product_dimension"],
+                              static["order_assignments"], static["order_headers_clean"],
+                              static["order_campaign_links"])
     return spark.read.parquet(f"{root}/out")
 
 

@@ -53,3 +53,23 @@ def read_log(spark: SparkSession, output: str, schema: T.StructType) -> DataFram
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], full)
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` unless a completed copy exists; read it back.
+
+    Streaming jobs stage their static inputs so that every micro-batch reads files
+    instead of recomputing the inputs, and a restart reuses the same copy.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -89,3 +89,28 @@ def test_load_count_stream_matches_batch(spark):
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
     late = {r.loaded_at: r.late_rows for r in batch.collect()}
     assert late[hours[1]] == 1
+
+
+def test_order_dimension_stream_replaces_rows_of_late_headers(spark):
+    """Made-up orders: o1 and o2 have lines; o2's header arrives late, o3 has no lines."""
+    from starforge.streaming import orders as O
+    lines = spark.createDataFrame([("o1", "P", "1Pieces", "PRODUCT00001", "1.00"),
+                                   ("o2", "P", "2Pieces", "PRODUCT00001", "1.00")],
+                                  ", ".join(f"{c} string" for c in orders.LINE_COLUMNS))
+    links = spark.createDataFrame([(None, "C1", "o1", 1)], FEEDS["campaign_links"]).select(
+        F.col("transaction_date").cast("timestamp_ntz"), "campaign_id", "order_id", "availed")
+    delays = spark.createDataFrame([("o2", 3), ("o3", 1)], "order_id string, delay_in_days long")
+    base = dt.datetime(2024, 2, 1, 8)
+    rows = [("o1", "u1", "2days", "2024-01-31 10:00:00", base),
+            ("o3", "u2", "1days", "2024-01-31 11:00:00", base),
+            ("o2", "u1", "5days", "2024-01-25 10:00:00", base + dt.timedelta(hours=1))]
+    src, out, ck = landing(), landing(), landing()
+    write_hour_files(src, rows, sorted({r[4] for r in rows}))
+    O.stream_order_dimension(spark, src, out, ck, delays, links, lines, files_per_batch=1,
+                             buckets=4)
+    got = {tuple(r) for r in O.order_dimension_result(spark, out).collect()}
+    want = {tuple(r) for r in orders.order_dimension(
+        orders.order_headers_clean(spark.createDataFrame(rows, FEEDS["order_headers"])),
+        delays, links, lines).collect()}
+    assert got == want
+    assert ("o2", "No", None, None, 3) not in got
