@@ -30,16 +30,30 @@ def _dated_fact(fact: DataFrame, headers: DataFrame) -> DataFrame:
             .withColumn("price", X.price_decimal("PRODUCT_PRICE")))
 
 
+def weekly_totals(df: DataFrame, date: str, category: str, amount: str) -> DataFrame:
+    """Sum of ``amount`` per calendar year, Monday-based week of ``date`` and
+    ``category`` (amount read as a two-decimal number)."""
+    year, week = X.year_week(date)
+    return (df.withColumn("year", year).withColumn("week", week)
+            .groupBy("year", "week", category)
+            .agg(F.sum(F.col(amount).cast(MONEY)).cast(MONEY).alias("total_price")))
+
+
+def weekly_totals_sorted(df: DataFrame, date: str, category: str, amount: str) -> DataFrame:
+    """``weekly_totals`` ordered by year, then week."""
+    return weekly_totals(df, date, category, amount).orderBy("year", "week")
+
+
 def weekly_product_type_totals(fact: DataFrame, headers: DataFrame,
                                product_dim: DataFrame) -> DataFrame:
     """Sum of fact prices per calendar year, Monday-based week and product type,
     ordered by year then week."""
     types = broadcast_if_small(product_dim.select("PRODUCT_NAME", F.col("PRODUCT_TYPE")
                                                   .alias("product_type")))
-    dated = _dated_fact(fact, headers).join(types, "PRODUCT_NAME", "left")
-    return (dated.groupBy("year", "week", "product_type")
-            .agg(F.sum("price").cast(MONEY).alias("total_price"))
-            .orderBy("year", "week"))
+    dated = (fact.join(order_dates(headers), "ORDER_ID", "inner")
+             .withColumn("price", X.price_decimal("PRODUCT_PRICE"))
+             .join(types, "PRODUCT_NAME", "left"))
+    return weekly_totals_sorted(dated, "order_date", "product_type", "price")
 
 
 def weekly_merchant_totals(fact: DataFrame, headers: DataFrame) -> DataFrame:

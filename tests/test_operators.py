@@ -85,3 +85,50 @@ def test_dedup_counts(spark):
 def test_add_default_member_appends_even_if_present(spark):
     df = spark.createDataFrame([("CAMPAIGN00000", "x")], "id string, name string")
     assert O.add_default_member(df, ("CAMPAIGN00000", "No Campaign")).count() == 2
+
+
+def test_projection_operators(spark):
+    df = spark.createDataFrame([(0, "MERCHANT1234", None, 1.9)], "idx long, id string, t string, x double")
+    assert O.select_columns(df, ["id", "idx"]).columns == ["id", "idx"]
+    assert O.drop_first_column(df).columns == ["id", "t", "x"]
+    assert O.drop_columns(df, ["t", "absent"], strict=False).columns == ["idx", "id", "x"]
+    with pytest.raises(ValueError):
+        O.drop_columns(df, ["absent"])
+    assert O.rename_columns(df, {"id": "ID", "absent": "A"}).columns == ["idx", "ID", "t", "x"]
+    r = O.update_where(df, "id", F.col("id").rlike("^MERCHANT[0-9]{4}$"), "fixed").first()
+    assert r.id == "fixed"
+    assert O.fill_nulls(df, {"t": "others"}).first().t == "others"
+    assert O.cast_columns(df, {"x": "bigint"}).first().x == 1
+
+
+def test_set_and_join_operators(spark):
+    a = spark.createDataFrame([("o1", "m1")], "order_id string, merchant_id string")
+    b = spark.createDataFrame([("o1", "m1"), ("o2", None)], "order_id string, merchant_id string")
+    c = spark.createDataFrame([("o3", "s1")], "order_id string, staff_id string")
+    assert O.union_shards([a, c]).count() == 2
+    assert O.union_distinct([a, b]).count() == 2
+    full = O.join_full_outer(a, c, "order_id")
+    assert sorted(r.order_id for r in full.collect()) == ["o1", "o3"]
+    assert O.reconcile_shards([a, b], ["order_id", "merchant_id"]).count() == 2
+    dim = spark.createDataFrame([("m1", "x"), ("m9", "y")], "merchant_id string, name string")
+    assert [r.merchant_id for r in O.keep_referenced(dim, b, "merchant_id").collect()] == ["m1"]
+    assert O.distinct_values(b, "order_id").count() == 2
+
+
+def test_flags_for_repeats_and_groups(spark):
+    df = spark.createDataFrame([(0, "a"), (1, "a"), (2, "b")], "idx long, k string")
+    rep = {r.idx: r.is_repeat for r in O.flag_repeats(df, ["k"], "idx").collect()}
+    grp = {r.idx: r.in_duplicate_group for r in O.flag_duplicate_groups(df, ["k"]).collect()}
+    assert rep == {0: False, 1: True, 2: False}
+    assert grp == {0: True, 1: True, 2: False}
+
+
+def test_weekly_totals_sorted(spark):
+    import datetime as dt
+    from starforge.plans.reports import weekly_totals_sorted
+    df = spark.createDataFrame([(dt.date(2021, 1, 4), "a", "1.50"), (dt.date(2021, 1, 1), "a", "2.00"),
+                                (dt.date(2021, 1, 5), "a", None), (dt.date(2020, 12, 31), "b", "1.00")],
+                               "d date, c string, p string")
+    got = [tuple(r) for r in weekly_totals_sorted(df, "d", "c", "p").collect()]
+    assert [(y, w) for y, w, _, _ in got] == [(2020, 53), (2021, 0), (2021, 1)]
+    assert float(got[2][3]) == 1.5
