@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import dimensions, orders, users
+from starforge.plans import audits, dimensions, orders, users
 from starforge.plans.warehouse import Warehouse
-from starforge.schemas import STAR_TABLES, TABLES
+from starforge.schemas import FEED_NAMES, STAR_TABLES, TABLES
 from starforge.sinks import catalog_columns, publish_catalog, write_parquet
 
 STAGED = ["product_dimension", "order_lines_clean", "order_headers_clean",
@@ -21,14 +21,31 @@ STAGED = ["product_dimension", "order_lines_clean", "order_headers_clean",
           "user_profiles_clean", "user_cards_clean", "user_jobs_clean"]
 
 
+def write_quality_outputs(spark: SparkSession, w: Warehouse, stage: str,
+                          product_dim: DataFrame) -> None:
+    """Side outputs next to the staged feeds: lines whose product matches no catalog
+    name, header rows delivered more than a day late, and every raw value that
+    breaks its feed's documented format (with table, column and rule)."""
+    write_parquet(orders.unmatched_order_lines(w.feeds["line_feed"], product_dim),
+                  f"{stage}/unmatched_order_lines")
+    write_parquet(audits.late_header_rows(w.feeds["order_headers"]), f"{stage}/late_header_rows")
+    write_parquet(audits.format_violations({n: w.feeds[n] for n in FEED_NAMES}),
+                  f"{stage}/format_quarantine")
+
+
 def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
-                      database: str | None = None) -> dict[str, str]:
-    """Rebuild all seven tables under ``output_root`` and return their paths."""
+                      database: str | None = None, quality: bool = True) -> dict[str, str]:
+    """Rebuild all seven tables under ``output_root`` and return their paths.
+
+    With ``quality`` the quarantine side outputs are written beside the staged feeds.
+    """
     w = Warehouse(spark, feed_dir)
     stage = f"{output_root.rstrip('/')}/_staging"
     for name in STAGED:
         write_parquet(getattr(w, name), f"{stage}/{name}")
     read = {name: spark.read.parquet(f"{stage}/{name}") for name in STAGED}
+    if quality:
+        write_quality_outputs(spark, w, stage, read["product_dimension"])
 
     tables: dict[str, DataFrame] = {
         "campaign_dimension": w.campaign_dimension,
