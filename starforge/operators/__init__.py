@@ -8,8 +8,8 @@ from starforge.operators.dedup import (dedup_counts, distinct_rows, distinct_val
                                        flag_repeats, keep_first, key_uniqueness)
 from starforge.operators.joins import (broadcast_if_small, join_by_position, join_composite,
                                        join_full_outer, join_inner, join_left_default,
-                                       keep_referenced, lookup_by_name, null_safe_join,
-                                       reconcile_shards)
+                                       keep_referenced, lookup_by_name, name_map,
+                                       null_safe_join, reconcile_shards)
 from starforge.operators.keys import (bump_duplicate_ids, reassign_duplicate_ids,
                                       rekey_assignments, unused_ids, used_numbers)
 from starforge.operators.positions import with_dense_position, with_split_position
@@ -24,7 +24,7 @@ __all__ = [
     "fill_nulls", "first_order_per_key", "flag_duplicate_groups", "flag_repeats",
     "impute_where", "join_by_position", "join_composite", "join_full_outer", "join_inner",
     "join_left_default", "keep_first", "keep_referenced", "key_uniqueness", "lookup_by_name",
-    "null_safe_join", "reassign_duplicate_ids", "reconcile_shards", "rekey_assignments",
+    "name_map", "null_safe_join", "reassign_duplicate_ids", "reconcile_shards", "rekey_assignments",
     "rename_columns", "select_columns", "union_distinct", "union_shards", "unused_ids",
     "update_where", "used_numbers", "with_dense_position", "with_row_position",
     "with_split_position",

@@ -103,14 +103,33 @@ def join_by_position(left: DataFrame, right: DataFrame,
     return lpos.join(rpos, position, "inner")
 
 
+def name_map(lines: DataFrame, catalog: DataFrame, name_col: str = "product_name",
+             catalog_name: str = "PRODUCT_NAME", how: str = "inner") -> DataFrame:
+    """Distinct raw names of ``lines`` (as ``_raw``) joined with the catalog rows whose
+    name is the raw name title-cased.
+
+    The distinct combines map-side, so title-casing runs once per distinct name rather
+    than once per line, and the map is as small as the set of spellings.
+    """
+    raw = lines.select(F.col(name_col).alias("_raw")).distinct()
+    return (raw.withColumn(catalog_name, title_case("_raw"))
+            .join(broadcast_if_small(catalog), catalog_name, how))
+
+
 def lookup_by_name(lines: DataFrame, catalog: DataFrame, name_col: str = "product_name",
                    catalog_name: str = "PRODUCT_NAME") -> DataFrame:
     """Title-case the line's product name and take the catalog row with that name.
 
-    Lines whose name matches no catalog row are dropped.  The catalog is broadcast
-    when small, which also keeps a product that holds a tenth of all lines from
-    landing in a single shuffle partition.
+    Lines whose name matches no catalog row are dropped.  A static input is joined on
+    the raw name with its ``name_map``; a stream title-cases each arriving line and
+    joins the catalog directly.  Either small side is broadcast when its size is
+    within the limit, which also keeps a product that holds a large share of all
+    lines from landing in a single shuffle partition.
     """
-    keyed = (lines.withColumn("_title", title_case(name_col)).drop(name_col)
-             .withColumnRenamed("_title", catalog_name))
-    return keyed.join(broadcast_if_small(catalog), catalog_name, "inner")
+    if lines.isStreaming:
+        keyed = (lines.withColumn("_title", title_case(name_col)).drop(name_col)
+                 .withColumnRenamed("_title", catalog_name))
+        return keyed.join(broadcast_if_small(catalog), catalog_name, "inner")
+    names = broadcast_if_small(name_map(lines, catalog, name_col, catalog_name))
+    return (lines.withColumnRenamed(name_col, "_raw").join(names, "_raw", "inner")
+            .drop("_raw"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge import functions as X
 from starforge.lookups import NO_CAMPAIGN_ID
-from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name
+from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name, name_map
 
 LINE_COLUMNS = ["ORDER_ID", "PRODUCT_NAME", "QUANTITY", "PRODUCT_ID", "PRODUCT_PRICE"]
 FACT_COLUMNS = LINE_COLUMNS + ["MERCHANT_ID", "STAFF_ID", "USER_ID", "CAMPAIGN_ID"]
@@ -36,10 +36,14 @@ def order_lines_clean(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
 
 
 def unmatched_order_lines(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Raw lines whose title-cased product name matches no dimension name."""
-    names = broadcast_if_small(product_dim.select(F.col("PRODUCT_NAME").alias("_title")))
-    keyed = lines.withColumn("_title", X.title_case("product_name"))
-    return (keyed.join(names, "_title", "left_anti")
+    """Raw lines whose title-cased product name matches no dimension name.
+
+    The raw names without a match are found once per distinct name, then the lines
+    carrying them are kept with a semi join.
+    """
+    unknown = name_map(lines, product_dim.select("PRODUCT_NAME"), how="left_anti")
+    return (lines.join(broadcast_if_small(unknown.select("_raw")),
+                       lines["product_name"] == F.col("_raw"), "left_semi")
             .select("order_id", "product_name", "product_id", "price", "quantity"))
 
 

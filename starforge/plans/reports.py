@@ -152,11 +152,13 @@ def approx_heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products (title-cased names) holding at least ``share`` of all order lines.
 
     Line counts per name are exact -- a hash aggregation that combines per partition
-    before the shuffle is as cheap as a sketch here and has no error.
+    before the shuffle is as cheap as a sketch here and has no error.  Lines are
+    counted per raw spelling first, so title-casing runs once per spelling.
     """
     total = lines.count()
-    named = lines.select(X.title_case("product_name").alias("product_name"))
-    counts = named.groupBy("product_name").agg(F.count(F.lit(1)).alias("est_rows"))
+    spelled = lines.groupBy("product_name").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (spelled.select(X.title_case("product_name").alias("product_name"), "_rows")
+              .groupBy("product_name").agg(F.sum("_rows").alias("est_rows")))
     return (counts.where(F.col("est_rows") >= F.lit(share * total))
             .select("product_name", "est_rows",
                     (F.col("est_rows") / F.lit(float(max(total, 1)))).alias("share")))
