@@ -29,10 +29,12 @@ def order_lines_clean(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Lines resolved against the product dimension, units normalized, exact repeats
     merged.  The line's own product id and price are replaced by the catalog's.
 
-    The distinct runs on data hash-partitioned by order id, the key every consumer
-    joins on, so the fact and order dimension reuse this exchange.
+    The distinct merges repeats map-side and shuffles on the whole line, so neither
+    a repeated line nor an order holding a large share of all lines ends up in one
+    task; the joins on the order id shuffle the (smaller) distinct lines once more,
+    where adaptive execution can split a hot order.
     """
-    return resolve_lines(lines, product_dim).repartition("ORDER_ID").dropDuplicates()
+    return resolve_lines(lines, product_dim).dropDuplicates()
 
 
 def unmatched_order_lines(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -70,9 +72,9 @@ def order_assignments(order_merchants: DataFrame) -> DataFrame:
     """Distinct assignment rows, then the dropped zero of merchant ids restored.
 
     Padding after the distinct keeps an order listed under both spellings twice.
+    The distinct shuffles on the whole row after merging repeats map-side.
     """
-    distinct = (order_merchants.select("order_id", "merchant_id", "staff_id")
-                .repartition("order_id").distinct())
+    distinct = order_merchants.select("order_id", "merchant_id", "staff_id").distinct()
     return distinct.select("order_id", X.pad_id("merchant_id").alias("merchant_id"), "staff_id")
 
 

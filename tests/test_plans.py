@@ -52,6 +52,17 @@ def test_job_plan(spark, name):
             assert first_real_input(node) in SMALL_INPUTS, (name, node.toString()[:300])
 
 
+@pytest.mark.parametrize("name", ["order_lines_clean", "order_assignments", "transaction_fact",
+                                  "order_dimension"])
+def test_no_shuffle_on_a_key_adaptive_execution_cannot_split(spark, name):
+    # A repartition on a key sends every row of a hot key to one task, and adaptive
+    # execution may not split it; deduplication shuffles on the whole row instead.
+    plan = physical(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    origins = [n.shuffleOrigin().toString() for n in nodes(plan)
+               if n.nodeName() == "Exchange" and hasattr(n, "shuffleOrigin")]
+    assert origins and "REPARTITION_BY_COL" not in origins, (name, origins)
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark):
     df = jobs.late_header_rows(spark, data_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
