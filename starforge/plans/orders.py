@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starforge import functions as X
 from starforge.lookups import NO_CAMPAIGN_ID
 from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name, name_map
+from starforge.operators.skew import salted_join
 
 LINE_COLUMNS = ["ORDER_ID", "PRODUCT_NAME", "QUANTITY", "PRODUCT_ID", "PRODUCT_PRICE"]
 FACT_COLUMNS = LINE_COLUMNS + ["MERCHANT_ID", "STAFF_ID", "USER_ID", "CAMPAIGN_ID"]
@@ -119,22 +120,35 @@ def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
     return order_rows(order_flags(links, lines), headers, delays)
 
 
+def order_context(assignments: DataFrame, headers: DataFrame, links: DataFrame) -> DataFrame:
+    """Per order, every (merchant, staff, user, campaign) combination its lines are
+    repeated for: assignments joined to the header's user, then left-joined to the
+    campaign links, with the default campaign when an order has no link."""
+    assigned = assignments.select(F.col("order_id").alias("ORDER_ID"),
+                                  F.col("merchant_id").alias("MERCHANT_ID"),
+                                  F.col("staff_id").alias("STAFF_ID")).join(
+        headers.select("ORDER_ID", "USER_ID"), "ORDER_ID", "inner")
+    campaigns = links.select(F.col("order_id").alias("ORDER_ID"),
+                             F.col("campaign_id").alias("CAMPAIGN_ID"))
+    return join_left_default(assigned, campaigns, "ORDER_ID", {"CAMPAIGN_ID": NO_CAMPAIGN_ID})
+
+
 def transaction_fact(lines: DataFrame, assignments: DataFrame, headers: DataFrame,
-                     links: DataFrame) -> DataFrame:
+                     links: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
     """Clean lines joined to assignments, the header's user and the campaign link.
 
     Joins multiply: a repeated header, link or assignment repeats the line.  Orders
-    without a link get the default campaign; no final distinct.
+    without a link get the default campaign; no final distinct.  The per-order side
+    is joined first, so the lines meet it in a single join; with ``hot_orders``
+    (see ``hot_keys``) the lines of an order holding a large share of all lines are
+    split over several tasks by a salted join.
     """
-    assigned = lines.join(
-        assignments.select(F.col("order_id").alias("ORDER_ID"),
-                           F.col("merchant_id").alias("MERCHANT_ID"),
-                           F.col("staff_id").alias("STAFF_ID")), "ORDER_ID", "inner")
-    with_user = assigned.join(headers.select("ORDER_ID", "USER_ID"), "ORDER_ID", "inner")
-    campaigns = links.select(F.col("order_id").alias("ORDER_ID"),
-                             F.col("campaign_id").alias("CAMPAIGN_ID"))
-    return join_left_default(with_user, campaigns, "ORDER_ID",
-                             {"CAMPAIGN_ID": NO_CAMPAIGN_ID}).select(*FACT_COLUMNS)
+    context = order_context(assignments, headers, links)
+    if hot_orders is None:
+        joined = lines.join(context, "ORDER_ID", "inner")
+    else:
+        joined = salted_join(lines, context, ["ORDER_ID"], hot_orders)
+    return joined.select(*FACT_COLUMNS)
 
 
 def sales_wide_table(fact: DataFrame, product_dim: DataFrame, merchant_dim: DataFrame,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.skew import hot_keys
 from starforge.plans import audits, dimensions, orders, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES, STAR_TABLES, TABLES
@@ -63,7 +64,9 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
         "transaction_fact": orders.transaction_fact(read["order_lines_clean"],
                                                     read["order_assignments"],
                                                     read["order_headers_clean"],
-                                                    read["order_campaign_links"]),
+                                                    read["order_campaign_links"],
+                                                    hot_keys(read["order_lines_clean"],
+                                                             ["ORDER_ID"])),
     }
     paths = {}
     for name in STAR_TABLES:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge.operators.skew import hot_keys
 from starforge.plans import dimensions as dims
 from starforge.plans import orders, users
 from starforge.sources.feeds import FeedSet
@@ -81,10 +83,18 @@ class Warehouse:
         return orders.order_dimension(self.order_headers_clean, self.order_delays_clean,
                                       self.order_campaign_links, self.order_lines_clean)
 
+    @cached_property
+    def hot_orders(self) -> DataFrame:
+        """Orders estimated to hold a large share of the line feed (from a sample of
+        its order ids, so the clean lines are not computed twice)."""
+        ids = self.feeds["line_feed"].select(F.col("order_id").alias("ORDER_ID"))
+        return hot_keys(ids, ["ORDER_ID"])
+
     @cached_property
     def transaction_fact(self) -> DataFrame:
         return orders.transaction_fact(self.order_lines_clean, self.order_assignments,
-                                       self.order_headers_clean, self.order_campaign_links)
+                                       self.order_headers_clean, self.order_campaign_links,
+                                       self.hot_orders)
 
     def star_tables(self) -> dict[str, DataFrame]:
         """The seven published tables, upstream ones first."""
