@@ -84,8 +84,8 @@ def order_flags(links: DataFrame, lines: DataFrame) -> DataFrame:
     orders left-joined with their links; availed 1 is Yes, 0, NULL or no link No,
     anything else NULL.  Lines are reduced to distinct order ids before the join."""
     ordered = lines.select("ORDER_ID").distinct()
-    return (ordered.join(links.select(F.col("order_id").alias("ORDER_ID"), "availed"),
-                         "ORDER_ID", "left")
+    availed = links.select(F.col("order_id").alias("ORDER_ID"), "availed").distinct()
+    return (ordered.join(availed, "ORDER_ID", "left")
             .select("ORDER_ID", X.flag_label(F.coalesce(F.col("availed"), F.lit(0)))
                     .alias("ORDER_AVAILED"))
             .distinct())
@@ -97,12 +97,14 @@ def order_rows(flags: DataFrame, headers: DataFrame, delays: DataFrame) -> DataF
 
     Because only flagged orders survive, the full join is computed as flags left
     join headers left join delays, keeping rows where a header or a delay matched:
-    the same rows, with every join on the order id so no side is shuffled twice.
+    the same rows, with every join on the order id.  The result is distinct, so
+    repeated header and delay rows are merged (map-side) before the joins, and a
+    repeated row cannot multiply inside one join task.
     """
     heads = headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
-                           F.lit(True).alias("_header"))
+                           F.lit(True).alias("_header")).distinct()
     waits = delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days",
-                          F.lit(True).alias("_delay"))
+                          F.lit(True).alias("_delay")).distinct()
     joined = (flags.join(heads, "ORDER_ID", "left").join(waits, "ORDER_ID", "left")
               .where(F.col("_header").isNotNull() | F.col("_delay").isNotNull()))
     return (joined.select("ORDER_ID", "ORDER_AVAILED",
