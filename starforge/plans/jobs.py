@@ -330,3 +330,15 @@ def sales_by_merchant_country(spark: SparkSession, feed_dir: str) -> DataFrame:
 def monthly_repeat_buyers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Buyers and repeat buyers per month."""
     return reports.monthly_repeat_buyers(FeedSet(spark, feed_dir)["order_headers"])
+
+
+def user_type_product_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fact sales per user type and product type."""
+    w = Warehouse(spark, feed_dir)
+    return reports.user_type_product_mix(w.transaction_fact, w.user_dimension,
+                                         w.product_dimension)
+
+
+def basket_size_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders per number of distinct clean lines."""
+    return reports.basket_size_distribution(Warehouse(spark, feed_dir).order_lines_clean)

@@ -230,3 +230,34 @@ def monthly_repeat_buyers(headers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).cast("bigint").alias("repeat_buyers"))
         .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers")))
+
+
+def user_type_product_mix(fact: DataFrame, user_dim: DataFrame,
+                          product_dim: DataFrame) -> DataFrame:
+    """Fact sales per user type and product type: fact rows, distinct buyers and summed
+    prices; a user or product without a dimension row falls under NULL.
+
+    The fact is first reduced to one row per (user, product), so only that table
+    meets the (size-checked, broadcast when small) dimensions.
+    """
+    per_pair = fact.groupBy("USER_ID", "PRODUCT_NAME").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(X.price_decimal("PRODUCT_PRICE")).alias("_price"))
+    users = broadcast_if_small(user_dim.select("USER_ID", "USER_TYPE"))
+    types = broadcast_if_small(product_dim.select("PRODUCT_NAME", "PRODUCT_TYPE"))
+    return (per_pair.join(users, "USER_ID", "left").join(types, "PRODUCT_NAME", "left")
+            .groupBy("USER_TYPE", "PRODUCT_TYPE")
+            .agg(F.sum("_rows").cast("bigint").alias("fact_rows"),
+                 F.count_distinct("USER_ID").alias("buyers"),
+                 F.sum("_price").cast(MONEY).alias("total_price")))
+
+
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Number of orders per basket size (distinct clean lines of an order) and their
+    share of all orders with lines.  Both steps aggregate partially before shuffling,
+    so an order with a very large basket costs one row per map partition."""
+    sizes = lines.groupBy("ORDER_ID").agg(F.count(F.lit(1)).alias("lines"))
+    counts = sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"))
+    return counts.select("lines", "orders",
+                         (F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+                         .alias("share"))

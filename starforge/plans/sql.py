@@ -528,3 +528,16 @@ FROM (SELECT CAST(date_trunc('month', {ts('transaction_date')}) AS DATE) AS mont
       GROUP BY 1, 2)
 GROUP BY month
 """
+
+USER_TYPE_PRODUCT_MIX_SQL = _with(FACT_CTE + "," + USERS_CTE, """
+SELECT u.USER_TYPE, p.PRODUCT_TYPE, count(*) AS fact_rows, count(DISTINCT f.USER_ID) AS buyers,
+       CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
+FROM fact f
+LEFT JOIN user_dim u ON u.USER_ID = f.USER_ID
+LEFT JOIN product_dim p ON p.PRODUCT_NAME = f.PRODUCT_NAME
+GROUP BY 1, 2""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = _with(LINES_CTE, """
+SELECT lines, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT ORDER_ID, count(*) AS lines FROM lines_clean GROUP BY ORDER_ID)
+GROUP BY lines""")

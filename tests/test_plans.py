@@ -18,7 +18,8 @@ JOBS = ["campaign_dimension", "product_dimension", "staff_dimension", "merchant_
         "user_profiles_clean", "user_dimension", "order_lines_clean", "order_dimension",
         "transaction_fact", "sales_wide_table", "weekly_product_type_totals",
         "merchant_order_counts", "top_products_by_orders", "fact_orphan_keys",
-        "validate_feed_formats", "user_rekey_map"]
+        "validate_feed_formats", "user_rekey_map", "user_type_product_mix",
+        "basket_size_distribution"]
 
 
 def physical(df):
