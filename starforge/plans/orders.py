@@ -91,35 +91,44 @@ def order_flags(links: DataFrame, lines: DataFrame) -> DataFrame:
             .distinct())
 
 
-def order_rows(flags: DataFrame, headers: DataFrame, delays: DataFrame) -> DataFrame:
+def order_rows(flags: DataFrame, headers: DataFrame, delays: DataFrame,
+               hot_orders: DataFrame | None = None) -> DataFrame:
     """Order dimension rows of the flagged orders: flags inner join (headers full join
     delays), missing delay 0, distinct.
 
     Because only flagged orders survive, the full join is computed as flags left
-    join headers left join delays, keeping rows where a header or a delay matched:
+    join delays left join headers, keeping rows where a header or a delay matched:
     the same rows, with every join on the order id.  The result is distinct, so
-    repeated header and delay rows are merged (map-side) before the joins, and a
-    repeated row cannot multiply inside one join task.
+    repeated header and delay rows are merged (map-side) before the joins.  With
+    ``hot_orders`` (see ``hot_keys``) the headers join the per-order side by a salted
+    join, so an order with very many distinct header rows is split over tasks, and
+    the orders without a header are added back by an anti join.
     """
     heads = headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
                            F.lit(True).alias("_header")).distinct()
     waits = delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days",
                           F.lit(True).alias("_delay")).distinct()
-    joined = (flags.join(heads, "ORDER_ID", "left").join(waits, "ORDER_ID", "left")
-              .where(F.col("_header").isNotNull() | F.col("_delay").isNotNull()))
-    return (joined.select("ORDER_ID", "ORDER_AVAILED",
-                          F.col("ESTIMATED_ARRIVAL").alias("ORDER_ESTIMATED_ARRIVAL"),
-                          F.col("TRANSACTION_DATE").alias("ORDER_TRANSACTION_DATE"),
-                          F.coalesce(F.col("delay_in_days"), F.lit(0)).cast("bigint")
-                          .alias("ORDER_DELAYS_IN_DAYS"))
+    per_order = flags.join(waits, "ORDER_ID", "left")
+    if hot_orders is None:
+        joined = per_order.join(heads, "ORDER_ID", "left")
+    else:
+        headed = salted_join(heads, per_order, ["ORDER_ID"], hot_orders)
+        headless = per_order.join(heads.select("ORDER_ID"), "ORDER_ID", "left_anti")
+        joined = headed.unionByName(headless, allowMissingColumns=True)
+    kept = joined.where(F.col("_header").isNotNull() | F.col("_delay").isNotNull())
+    return (kept.select("ORDER_ID", "ORDER_AVAILED",
+                        F.col("ESTIMATED_ARRIVAL").alias("ORDER_ESTIMATED_ARRIVAL"),
+                        F.col("TRANSACTION_DATE").alias("ORDER_TRANSACTION_DATE"),
+                        F.coalesce(F.col("delay_in_days"), F.lit(0)).cast("bigint")
+                        .alias("ORDER_DELAYS_IN_DAYS"))
             .distinct())
 
 
 def order_dimension(headers: DataFrame, delays: DataFrame, links: DataFrame,
-                    lines: DataFrame) -> DataFrame:
+                    lines: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
     """Order dimension from the staged feeds: headers full-joined with delays
     (missing delay 0), combined with each line order's campaign-use flag, distinct."""
-    return order_rows(order_flags(links, lines), headers, delays)
+    return order_rows(order_flags(links, lines), headers, delays, hot_orders)
 
 
 def order_context(assignments: DataFrame, headers: DataFrame, links: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
         "order_dimension": orders.order_dimension(read["order_headers_clean"],
                                                   read["order_delays_clean"],
                                                   read["order_campaign_links"],
-                                                  read["order_lines_clean"]),
+                                                  read["order_lines_clean"],
+                                                  hot_keys(read["order_headers_clean"],
+                                                           ["ORDER_ID"])),
         "transaction_fact": orders.transaction_fact(read["order_lines_clean"],
                                                     read["order_assignments"],
                                                     read["order_headers_clean"],

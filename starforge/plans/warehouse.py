@@ -78,10 +78,17 @@ class Warehouse:
     def order_assignments(self) -> DataFrame:
         return orders.order_assignments(self.feeds["order_merchants"])
 
+    @cached_property
+    def hot_header_orders(self) -> DataFrame:
+        """Orders estimated to hold a large share of the header feed."""
+        ids = self.feeds["order_headers"].select(F.col("order_id").alias("ORDER_ID"))
+        return hot_keys(ids, ["ORDER_ID"])
+
     @cached_property
     def order_dimension(self) -> DataFrame:
         return orders.order_dimension(self.order_headers_clean, self.order_delays_clean,
-                                      self.order_campaign_links, self.order_lines_clean)
+                                      self.order_campaign_links, self.order_lines_clean,
+                                      self.hot_header_orders)
 
     @cached_property
     def hot_orders(self) -> DataFrame:

@@ -71,3 +71,17 @@ def test_fact_with_salted_orders_equals_plain_fact(spark):
     plain = rows_of(orders.transaction_fact(*args).collect())
     assert salted == plain
     assert rows_of(jobs.transaction_fact(spark, data_dir("odd")).collect()) == plain
+
+
+def test_order_dimension_with_salted_headers_equals_plain(spark):
+    from starforge.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, data_dir("odd"))
+    hot = hot_keys(w.order_headers_clean, ["ORDER_ID"], max_rows=1, fraction=1.0)
+    assert hot.count() > 0
+    args = (w.order_headers_clean, w.order_delays_clean, w.order_campaign_links,
+            w.order_lines_clean)
+    salted = rows_of(orders.order_dimension(*args, hot).collect())
+    plain = rows_of(orders.order_dimension(*args).collect())
+    assert salted == plain
+    assert rows_of(jobs.order_dimension(spark, data_dir("odd")).collect()) == plain
