@@ -66,3 +66,18 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot: Data
                           F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1)))
                       .drop("_slices"))
     return sliced_big.join(repeated_small, [*keys, "_slice"], how).drop("_slice")
+
+
+def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str],
+                     hot: DataFrame) -> DataFrame:
+    """``small`` left-joined with ``big``, where ``big`` holds the hot keys.
+
+    Adaptive execution cannot split the right side of a left join, so the matches
+    are a ``salted_join`` with ``big`` as the large side, and the ``small`` rows
+    without a match are added back (with NULL ``big`` columns) by an anti join on the
+    distinct keys of ``big``, which merge map-side.
+    """
+    keys = list(keys)
+    matched = salted_join(big, small, keys, hot)
+    unmatched = small.join(big.select(*keys).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starforge import functions as X
 from starforge.lookups import NO_CAMPAIGN_ID
 from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name, name_map
-from starforge.operators.skew import salted_join
+from starforge.operators.skew import salted_join, salted_left_join
 
 LINE_COLUMNS = ["ORDER_ID", "PRODUCT_NAME", "QUANTITY", "PRODUCT_ID", "PRODUCT_PRICE"]
 FACT_COLUMNS = LINE_COLUMNS + ["MERCHANT_ID", "STAFF_ID", "USER_ID", "CAMPAIGN_ID"]
@@ -100,21 +100,19 @@ def order_rows(flags: DataFrame, headers: DataFrame, delays: DataFrame,
     join delays left join headers, keeping rows where a header or a delay matched:
     the same rows, with every join on the order id.  The result is distinct, so
     repeated header and delay rows are merged (map-side) before the joins.  With
-    ``hot_orders`` (see ``hot_keys``) the headers join the per-order side by a salted
-    join, so an order with very many distinct header rows is split over tasks, and
-    the orders without a header are added back by an anti join.
+    ``hot_orders`` (see ``hot_keys``) both left joins are salted with the delays and
+    the headers as the large sides, so an order with very many distinct header or
+    delay rows is split over tasks.
     """
     heads = headers.select("ORDER_ID", "ESTIMATED_ARRIVAL", "TRANSACTION_DATE",
                            F.lit(True).alias("_header")).distinct()
     waits = delays.select(F.col("order_id").alias("ORDER_ID"), "delay_in_days",
                           F.lit(True).alias("_delay")).distinct()
-    per_order = flags.join(waits, "ORDER_ID", "left")
     if hot_orders is None:
-        joined = per_order.join(heads, "ORDER_ID", "left")
+        joined = flags.join(waits, "ORDER_ID", "left").join(heads, "ORDER_ID", "left")
     else:
-        headed = salted_join(heads, per_order, ["ORDER_ID"], hot_orders)
-        headless = per_order.join(heads.select("ORDER_ID"), "ORDER_ID", "left_anti")
-        joined = headed.unionByName(headless, allowMissingColumns=True)
+        per_order = salted_left_join(flags, waits, ["ORDER_ID"], hot_orders)
+        joined = salted_left_join(per_order, heads, ["ORDER_ID"], hot_orders)
     kept = joined.where(F.col("_header").isNotNull() | F.col("_delay").isNotNull())
     return (kept.select("ORDER_ID", "ORDER_AVAILED",
                         F.col("ESTIMATED_ARRIVAL").alias("ORDER_ESTIMATED_ARRIVAL"),

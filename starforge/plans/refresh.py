@@ -10,6 +10,7 @@ and optionally published to the session catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.operators.skew import hot_keys
 from starforge.plans import audits, dimensions, orders, users
@@ -61,7 +62,11 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
                                                   read["order_delays_clean"],
                                                   read["order_campaign_links"],
                                                   read["order_lines_clean"],
-                                                  hot_keys(read["order_headers_clean"],
+                                                  hot_keys(read["order_headers_clean"]
+                                                           .select("ORDER_ID").unionByName(
+                                                               read["order_delays_clean"]
+                                                               .select(F.col("order_id")
+                                                                       .alias("ORDER_ID"))),
                                                            ["ORDER_ID"])),
         "transaction_fact": orders.transaction_fact(read["order_lines_clean"],
                                                     read["order_assignments"],

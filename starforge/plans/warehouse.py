@@ -80,8 +80,10 @@ class Warehouse:
 
     @cached_property
     def hot_header_orders(self) -> DataFrame:
-        """Orders estimated to hold a large share of the header feed."""
-        ids = self.feeds["order_headers"].select(F.col("order_id").alias("ORDER_ID"))
+        """Orders estimated to hold a large share of the header and delay feeds."""
+        ids = (self.feeds["order_headers"].select(F.col("order_id").alias("ORDER_ID"))
+               .unionByName(self.feeds["order_delays"]
+                            .select(F.col("order_id").alias("ORDER_ID"))))
         return hot_keys(ids, ["ORDER_ID"])
 
     @cached_property

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starforge.operators.skew import hot_keys, salted_join
+from starforge.operators.skew import hot_keys, salted_join, salted_left_join
 from starforge.plans import jobs, orders
 from tests.helpers import data_dir, rows_of
 
@@ -77,7 +77,9 @@ def test_order_dimension_with_salted_headers_equals_plain(spark):
     from starforge.plans.warehouse import Warehouse
 
     w = Warehouse(spark, data_dir("odd"))
-    hot = hot_keys(w.order_headers_clean, ["ORDER_ID"], max_rows=1, fraction=1.0)
+    ids = w.order_headers_clean.select("ORDER_ID").unionByName(
+        w.order_delays_clean.select(F.col("order_id").alias("ORDER_ID")))
+    hot = hot_keys(ids, ["ORDER_ID"], max_rows=1, fraction=1.0)
     assert hot.count() > 0
     args = (w.order_headers_clean, w.order_delays_clean, w.order_campaign_links,
             w.order_lines_clean)
@@ -85,3 +87,12 @@ def test_order_dimension_with_salted_headers_equals_plain(spark):
     plain = rows_of(orders.order_dimension(*args).collect())
     assert salted == plain
     assert rows_of(jobs.order_dimension(spark, data_dir("odd")).collect()) == plain
+
+
+def test_salted_left_join_equals_left_join(spark):
+    big, small = skewed(spark)
+    hot = hot_keys(big, ["k"], max_rows=40, fraction=1.0)
+    plain = Counter(map(tuple, small.join(big, "k", "left").select("k", "tag", "n", "p").collect()))
+    salted = Counter(map(tuple, salted_left_join(small, big, ["k"], hot)
+                         .select("k", "tag", "n", "p").collect()))
+    assert salted == plain
