@@ -135,7 +135,7 @@ def unmatched_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
 def weekly_product_type_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Weekly sales per product type, registered as a view for reporting."""
     w = Warehouse(spark, feed_dir)
-    out = reports.weekly_product_type_totals(w.transaction_fact, w.order_headers_clean,
+    out = reports.weekly_product_type_totals(w.dated_transaction_fact,
                                              w.product_dimension)
     out.createOrReplaceTempView("weekly_product_type_totals")
     return out
@@ -144,7 +144,7 @@ def weekly_product_type_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
 def weekly_merchant_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Weekly sales per merchant."""
     w = Warehouse(spark, feed_dir)
-    return reports.weekly_merchant_totals(w.transaction_fact, w.order_headers_clean)
+    return reports.weekly_merchant_totals(w.dated_transaction_fact)
 
 
 def order_year_week(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def publish_catalog_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
 def campaign_sales_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly fact sales per campaign."""
     w = Warehouse(spark, feed_dir)
-    return reports.campaign_sales_by_month(w.transaction_fact, w.order_headers_clean)
+    return reports.campaign_sales_by_month(w.dated_transaction_fact)
 
 
 def sales_by_merchant_country(spark: SparkSession, feed_dir: str) -> DataFrame:

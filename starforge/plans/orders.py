@@ -142,6 +142,32 @@ def order_context(assignments: DataFrame, headers: DataFrame, links: DataFrame)
     return join_left_default(assigned, campaigns, "ORDER_ID", {"CAMPAIGN_ID": NO_CAMPAIGN_ID})
 
 
+def order_dates(headers: DataFrame) -> DataFrame:
+    """Each order's date: its earliest non-NULL header transaction date."""
+    return (headers.where(F.col("TRANSACTION_DATE").isNotNull())
+            .groupBy("ORDER_ID").agg(F.min("TRANSACTION_DATE").alias("order_date")))
+
+
+def _lines_with_context(lines: DataFrame, context: DataFrame,
+                        hot_orders: DataFrame | None) -> DataFrame:
+    if hot_orders is None:
+        return lines.join(context, "ORDER_ID", "inner")
+    return salted_join(lines, context, ["ORDER_ID"], hot_orders)
+
+
+def dated_transaction_fact(lines: DataFrame, assignments: DataFrame, headers: DataFrame,
+                           links: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
+    """The fact rows of orders with a dated header, each with its order's date.
+
+    The date is attached to the per-order side before the lines join it, so dated
+    reports read the fact out of one join instead of shuffling it again by order id.
+    """
+    context = (order_context(assignments, headers, links)
+               .join(order_dates(headers), "ORDER_ID", "inner"))
+    return (_lines_with_context(lines, context, hot_orders)
+            .select(*FACT_COLUMNS, "order_date"))
+
+
 def transaction_fact(lines: DataFrame, assignments: DataFrame, headers: DataFrame,
                      links: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
     """Clean lines joined to assignments, the header's user and the campaign link.
@@ -153,11 +179,7 @@ def transaction_fact(lines: DataFrame, assignments: DataFrame, headers: DataFram
     split over several tasks by a salted join.
     """
     context = order_context(assignments, headers, links)
-    if hot_orders is None:
-        joined = lines.join(context, "ORDER_ID", "inner")
-    else:
-        joined = salted_join(lines, context, ["ORDER_ID"], hot_orders)
-    return joined.select(*FACT_COLUMNS)
+    return _lines_with_context(lines, context, hot_orders).select(*FACT_COLUMNS)
 
 
 def sales_wide_table(fact: DataFrame, product_dim: DataFrame, merchant_dim: DataFrame,

@@ -17,16 +17,9 @@ from starforge.operators import broadcast_if_small
 MONEY = "decimal(18,2)"
 
 
-def order_dates(headers: DataFrame) -> DataFrame:
-    """Each order's date: its earliest non-NULL header transaction date."""
-    return (headers.where(F.col("TRANSACTION_DATE").isNotNull())
-            .groupBy("ORDER_ID").agg(F.min("TRANSACTION_DATE").alias("order_date")))
-
-
-def _dated_fact(fact: DataFrame, headers: DataFrame) -> DataFrame:
+def _weekly(dated_fact: DataFrame) -> DataFrame:
     year, week = X.year_week("order_date")
-    return (fact.join(order_dates(headers), "ORDER_ID", "inner")
-            .withColumn("year", year).withColumn("week", week)
+    return (dated_fact.withColumn("year", year).withColumn("week", week)
             .withColumn("price", X.price_decimal("PRODUCT_PRICE")))
 
 
@@ -44,21 +37,20 @@ def weekly_totals_sorted(df: DataFrame, date: str, category: str, amount: str) -
     return weekly_totals(df, date, category, amount).orderBy("year", "week")
 
 
-def weekly_product_type_totals(fact: DataFrame, headers: DataFrame,
-                               product_dim: DataFrame) -> DataFrame:
-    """Sum of fact prices per calendar year, Monday-based week and product type,
-    ordered by year then week."""
+def weekly_product_type_totals(dated_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Sum of fact prices per calendar year, Monday-based week of the order date
+    (see ``dated_transaction_fact``) and product type, ordered by year then week."""
     types = broadcast_if_small(product_dim.select("PRODUCT_NAME", F.col("PRODUCT_TYPE")
                                                   .alias("product_type")))
-    dated = (fact.join(order_dates(headers), "ORDER_ID", "inner")
-             .withColumn("price", X.price_decimal("PRODUCT_PRICE"))
+    dated = (dated_fact.withColumn("price", X.price_decimal("PRODUCT_PRICE"))
              .join(types, "PRODUCT_NAME", "left"))
     return weekly_totals_sorted(dated, "order_date", "product_type", "price")
 
 
-def weekly_merchant_totals(fact: DataFrame, headers: DataFrame) -> DataFrame:
-    """Sum of fact prices and fact rows per calendar year, week and merchant."""
-    return (_dated_fact(fact, headers).groupBy("year", "week", "MERCHANT_ID")
+def weekly_merchant_totals(dated_fact: DataFrame) -> DataFrame:
+    """Sum of fact prices and fact rows per calendar year, week of the order date and
+    merchant."""
+    return (_weekly(dated_fact).groupBy("year", "week", "MERCHANT_ID")
             .agg(F.sum("price").cast(MONEY).alias("total_price"),
                  F.count(F.lit(1)).alias("fact_rows")))
 
@@ -188,11 +180,10 @@ def approx_delay_percentiles(delays: DataFrame,
             .select(F.col("percentile").cast("double"), F.col("delay_days").cast("bigint")))
 
 
-def campaign_sales_by_month(fact: DataFrame, headers: DataFrame) -> DataFrame:
+def campaign_sales_by_month(dated_fact: DataFrame) -> DataFrame:
     """Fact sales per calendar month of the order date and campaign (the default
     no-campaign member is its own group): orders, fact rows and summed prices."""
-    dated = (fact.join(order_dates(headers), "ORDER_ID", "inner")
-             .withColumn("month", F.trunc(F.to_date("order_date"), "month")))
+    dated = dated_fact.withColumn("month", F.trunc(F.to_date("order_date"), "month"))
     return dated.groupBy("month", "CAMPAIGN_ID").agg(
         F.count_distinct("ORDER_ID").alias("orders"),
         F.count(F.lit(1)).alias("fact_rows"),

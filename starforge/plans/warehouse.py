@@ -105,6 +105,12 @@ class Warehouse:
                                        self.order_headers_clean, self.order_campaign_links,
                                        self.hot_orders)
 
+    @cached_property
+    def dated_transaction_fact(self) -> DataFrame:
+        return orders.dated_transaction_fact(self.order_lines_clean, self.order_assignments,
+                                             self.order_headers_clean,
+                                             self.order_campaign_links, self.hot_orders)
+
     def star_tables(self) -> dict[str, DataFrame]:
         """The seven published tables, upstream ones first."""
         return {
