@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import BROADCAST_ROW_LIMIT
 
 HOT_KEY_ROWS = 5_000_000
 SAMPLE_FRACTION = 0.01
@@ -41,6 +41,29 @@ def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_KEY_ROWS,
             .select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1))
 
 
+def _hot_table(hot: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hot list, broadcast when within the limit, or None when it is empty."""
+    table = hot.select(*keys, "_slices")
+    rows = table.limit(BROADCAST_ROW_LIMIT + 1).count()
+    if rows == 0:
+        return None
+    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+
+
+def _sliced_join(big: DataFrame, small: DataFrame, keys: list[str], table: DataFrame,
+                 how: str) -> DataFrame:
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    sliced_big = (big.join(table, keys, "left")
+                  .withColumn("_slice", F.when(F.col("_slices").isNull(), F.lit(0))
+                              .otherwise(F.pmod(row_hash, F.col("_slices")).cast("int")))
+                  .drop("_slices"))
+    repeated_small = (small.join(table, keys, "left")
+                      .withColumn("_slice", F.explode(F.sequence(
+                          F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1)))
+                      .drop("_slices"))
+    return sliced_big.join(repeated_small, [*keys, "_slice"], how).drop("_slice")
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot: DataFrame,
                 how: str = "inner") -> DataFrame:
     """``big`` joined with ``small`` on ``keys`` (``how`` is inner or left), the hot
@@ -49,23 +72,17 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot: Data
     A ``big`` row of a hot key takes slice ``xxhash64(row) mod slices``, so repeated
     keys spread while a retried task puts every row in the same slice again; the
     ``small`` rows of a hot key are repeated for every slice.  Keys outside ``hot``
-    have the single slice 0.  The hot list is broadcast when small, else joined by a
+    have the single slice 0.  The hot list is counted first (bounded): when it is
+    empty the plain join is planned, when small it is broadcast, else joined by a
     shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how}")
     keys = list(keys)
-    table = broadcast_if_small(hot.select(*keys, "_slices"))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    sliced_big = (big.join(table, keys, "left")
-                  .withColumn("_slice", F.when(F.col("_slices").isNull(), F.lit(0))
-                              .otherwise(F.pmod(row_hash, F.col("_slices")).cast("int")))
-                  .drop("_slices"))
-    repeated_small = (small.join(table, keys, "left")
-                      .withColumn("_slice", F.explode(F.sequence(
-                          F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1)))
-                      .drop("_slices"))
-    return sliced_big.join(repeated_small, [*keys, "_slice"], how).drop("_slice")
+    table = _hot_table(hot, keys)
+    if table is None:
+        return big.join(small, keys, how)
+    return _sliced_join(big, small, keys, table, how)
 
 
 def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str],
@@ -73,11 +90,15 @@ def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str],
     """``small`` left-joined with ``big``, where ``big`` holds the hot keys.
 
     Adaptive execution cannot split the right side of a left join, so the matches
-    are a ``salted_join`` with ``big`` as the large side, and the ``small`` rows
-    without a match are added back (with NULL ``big`` columns) by an anti join on the
-    distinct keys of ``big``, which merge map-side.
+    are a salted join with ``big`` as the large side, and the ``small`` rows without
+    a match are added back (with NULL ``big`` columns) by an anti join on the
+    distinct keys of ``big``, which merge map-side.  Without hot keys this is the
+    plain left join.
     """
     keys = list(keys)
-    matched = salted_join(big, small, keys, hot)
+    table = _hot_table(hot, keys)
+    if table is None:
+        return small.join(big, keys, "left")
+    matched = _sliced_join(big, small, keys, table, "inner")
     unmatched = small.join(big.select(*keys).distinct(), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
