@@ -13,9 +13,9 @@ tasks by their hash) and only where it can matter:
    share costs nothing unless it makes up most of a document.
 3. *Product.*  Equal sets are one row.  Each column first meets its most central document
    only (a number of products linear in the entries), which joins large groups of near
-   copies.  Then the columns accumulate overlap counts for all pairs of documents that are
-   still in different components; pairs below the bound that follows from their sizes are
-   discarded, and the rest get their exact overlap.
+   copies.  Then the columns meet all pairs of documents that are still in different
+   components.  A pair is discarded in a column after which too few n-grams remain for the
+   overlap that its sizes ask for, and the rest get their exact overlap.
 
 No pair in different components is left out, so components are exact.
 """
@@ -154,8 +154,9 @@ def _candidates(heads: DataFrame, percent: int) -> DataFrame:
 
 
 def _columns(rows: DataFrame, percent: int) -> DataFrame:
-    """Matrix entries (gram, row, n, own) of the rarest n-grams of each row; ``own`` is the
-    share of its n-grams that no other row has."""
+    """Matrix entries (gram, row, n, own, place) of the rarest n-grams of each row; ``own`` is
+    how many of its n-grams no other row has, ``place`` where the n-gram stands, from 0, in the
+    row's order of frequency."""
     entries = rows.select("row", "n", F.explode("grams").alias("gram"))
     frequent = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = (entries.join(frequent, "gram").groupBy("row", "n")
@@ -163,9 +164,9 @@ def _columns(rows: DataFrame, percent: int) -> DataFrame:
     own = F.col("n") - F.size("shared")
     taken = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1 - own
     return (shared.withColumn("taken", taken.cast("int")).where("taken > 0")
-            .select("row", "n", (own / F.col("n")).alias("own"),
-                    F.explode(F.slice("shared", F.lit(1), F.col("taken"))).alias("s"))
-            .select(F.col("s.gram").alias("gram"), "row", "n", "own"))
+            .select("row", "n", own.alias("own"),
+                    F.posexplode(F.slice("shared", F.lit(1), F.col("taken"))).alias("at", "s"))
+            .select(F.col("s.gram").alias("gram"), "row", "n", "own", (F.col("own") + F.col("at")).alias("place")))
 
 
 def _fitting(percent: int):
@@ -186,7 +187,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 def _central_pairs(entries: DataFrame, percent: int, salt: int) -> DataFrame:
     """Each row with the central row that most of its columns name: one product per row."""
-    order = F.struct(F.col("own") if salt == 0 else F.xxhash64(F.lit(salt), "row"),
+    order = F.struct(F.col("own") / F.col("n") if salt == 0 else F.xxhash64(F.lit(salt), "row"),
                      F.col("row").alias("b"), F.col("n").alias("m"))
     central = (entries.groupBy("gram").agg(F.min(order).alias("c"))
                .select("gram", "c.b", "c.m"))
@@ -212,15 +213,17 @@ def _open_pairs(entries: DataFrame) -> float:
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Overlap counts of all pairs in different components, above the size-derived bound."""
-    a = entries.select("gram", F.col("row").alias("a"), "n", F.col("component").alias("ca"))
-    b = entries.select("gram", F.col("row").alias("b"), F.col("n").alias("m"),
+    """All pairs in different components that can still reach the overlap their sizes ask for.
+
+    The rarest n-gram two rows share is followed by all others they share, so it stands early
+    enough in both; columns where it would stand too late do not name the pair.
+    """
+    a = entries.select("gram", F.col("row").alias("a"), "n", "place", F.col("component").alias("ca"))
+    b = entries.select("gram", F.col("row").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"),
                        F.col("component").alias("cb"))
-    counts = (a.join(b, "gram").where((F.col("ca") < F.col("cb")) & _fitting(percent))
-              .groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("overlap")))
-    outside = F.floor((F.greatest("n", "m") * percent + 99) / 100) - 1
-    most = F.col("overlap") + outside
-    return counts.where(most * 100 >= (F.col("n") + F.col("m") - most) * percent)
+    most = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("place_b"))
+    enough = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    return a.join(b, "gram").where((F.col("ca") < F.col("cb")) & enough).select("a", "b").distinct()
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -261,14 +264,13 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
 
 def _components_of_documents(every: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
-    named = (rows.select("row", "set_key").join(labels, "row", "left")
-             .select("set_key", F.coalesce("component", "row").alias("component")))
     heads = every.where("n_shingles > 0").select("doc_id", "n_shingles", "set_key")
-    classes = (heads.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-               .join(named, "set_key", "left"))
-    smallest = (classes.where("component is not null").groupBy("component")
-                .agg(F.min("first_id").alias("least_id")))
-    classes = (classes.join(smallest, "component", "left")
+    classes = heads.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    named = (rows.select("row", "set_key").join(labels, "row", "left")
+             .select("set_key", F.coalesce("component", "row").alias("component"))
+             .join(classes, "set_key"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("least_id"))
+    classes = (classes.join(named.join(smallest, "component").select("set_key", "least_id"), "set_key", "left")
                .select("set_key", F.coalesce("least_id", "first_id").alias("component_id")))
     alone = every.where("n_shingles = 0").select("doc_id", "n_shingles",
                                                  F.col("doc_id").alias("component_id"))
