@@ -11,9 +11,11 @@ sequence and place; pieces are numbered per length in parallel and look their pl
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ END_OF_TEXT = 0
 #: Partners tried per length when patterns of three and four lengths are enumerated.
 PARTNERS = 8
 SWEEPS = 6
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 1_000_000
+_MARK = re.compile(r"[.,](?<=[^\W\d_][.,])(?=[ \n])")
 
 
 def tokenizer_path() -> str:
@@ -40,7 +43,7 @@ class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembering words already seen.
 
     The vocabulary's merges never cross white space, so a text's ids are its words' ids one
-    after another.
+    after another.  New words are encoded as one text, and the offsets tell their ids apart.
     """
 
     def __init__(self, data: str):
@@ -50,13 +53,41 @@ class WordTokenizer:
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.memo) > _MEMO_WORDS:
             self.memo = {}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.memo})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.memo[word] = np.array(found.ids, "<u4").tobytes()
+        split = [_same_tokens(t).replace("\n", " ").split(" ") for t in texts]
+        self._learn(list(set().union(*split).difference(self.memo)))
         for words in split:
             yield b"".join(map(self.memo.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        if not words:
+            return
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        ends = np.searchsorted(places, starts).tolist()
+        data = ids.tobytes()
+        for word, first, last in zip(words, ends, ends[1:], strict=False):
+            self.memo[word] = data[4 * first:4 * last]
+
+
+def _same_tokens(text: str) -> str:
+    """A text with the same tokens and fewer different words: Latin letters in lower case, and
+    full stops and commas apart from the letter before them, as the vocabulary has both."""
+    if "<|" in text:
+        return text
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return _MARK.sub(r" \g<0>", text).lower()
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(data: str) -> WordTokenizer:
+    """One tokenizer per worker process, whose words later tasks find again."""
+    return WordTokenizer(data)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """``docs`` (doc_id, text) as token pieces: doc_id, piece, start, length and ids
@@ -67,8 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(vocabulary.value)
+        tokenizer = _tokenizer(vocabulary.value)
         for batch in slices(batches, 256):
             columns: list[list] = [[], [], [], [], []]
             texts = [t or "" for t in batch.column(1).to_pylist()]
