@@ -24,8 +24,8 @@ SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4096
 #: Payloads under this many bytes are always stored.
 REVISIT_BYTES = 100
-#: Records per file: with segments of 16 KiB a file stays below 64 MiB.
-FILE_RECORDS = 4000
+#: Records per file: with segments of 16 KiB a file stays below 16 MiB, and is read at once.
+FILE_RECORDS = 1000
 _BREAK = "\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
