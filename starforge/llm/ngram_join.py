@@ -40,7 +40,7 @@ PERCENT = 75
 HEAD_SHARE = 0.12
 #: Pairs per matrix entry up to which the columns are multiplied out at once.
 PAIRS_PER_ENTRY = 10
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 200_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
