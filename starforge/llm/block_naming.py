@@ -6,9 +6,10 @@ neighbouring names are paired, the pairs are sorted and named the same way, and
 log2(blocks) rounds every document has one integer.  Names stand for contents without
 collisions, so equal names mean equal texts.
 
-Blocks are sorted together with their document's id.  Copies of a block therefore spread
+Blocks are sorted by a short digest before their content, which keeps the keys small that
+Spark samples to deal the blocks out, and then by row.  Copies of a block therefore spread
 over as many tasks as they need; only the first and last row of each task are compared
-across tasks, to number the tasks through.
+across tasks, to number the tasks through.  Contents alone decide on names.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def named(rows: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            content, kept = batch.column(0), batch.columns[1:]
+            content, kept = batch.column(1), batch.columns[2:]
             fresh = np.zeros(batch.num_rows, bool)
             fresh[0] = last is not None and content[0].as_py() != last
             if batch.num_rows > 1:
@@ -92,8 +93,9 @@ def named(rows: DataFrame) -> DataFrame:
         if last is not None:
             yield out([pa.nulls(1, c.type) for c in kept], np.array([changes]), [last])
 
-    ordered = (rows.select("content", *names).repartitionByRange("content", "row", "place")
-               .sortWithinPartitions("content", "row", "place"))
+    ordered = (rows.select(F.unhex(F.sha2("content", 256)).alias("_digest"), "content", *names)
+               .repartitionByRange("_digest", "row", "place")
+               .sortWithinPartitions("_digest", "content", "row", "place"))
     numbered = staged(ordered.mapInArrow(number, f"{schema}, _task int, _number long, _edge binary"),
                       "block-names")
     return _through_numbered(numbered, names)
