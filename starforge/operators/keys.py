@@ -61,8 +61,8 @@ def rekey_assignments(df: DataFrame, column: str, order: str, low: int = FREE_ID
     """
     firsts = first_order_per_key(df.select(column, order), [column], order)
     repeats = firsts.where(F.col(order) > F.col("_first")).select(order, column)
-    ranked_repeats = with_dense_position(repeats, [order], "_k")
-    ranked_pool = with_dense_position(unused_ids(df, column, low, high), ["number"], "_k")
+    ranked_repeats = with_dense_position(repeats, order, "_k")
+    ranked_pool = with_dense_position(unused_ids(df, column, low, high), "number", "_k")
     paired = ranked_repeats.join(ranked_pool, "_k", "left")
     number = F.coalesce(F.col("number"), F.raise_error(F.lit(
         f"not enough free numbers between {low} and {high} to re-key repeated ids"

@@ -1,8 +1,8 @@
 """Dense row positions without a global sort window.
 
 Positions that carry meaning (file order, export order) are numbered 0..n-1 in two
-distributed steps: every partition numbers its own rows, then a table with one row
-per partition (or per input split) is prefix-summed and broadcast back as offsets.
+distributed steps: every block of keys (or input split) numbers its own rows, then a table
+with one row per block is prefix-summed and joined back as offsets.
 Only that small table is ever ordered in one task.
 """
 
@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Key values per block when rows are numbered by a whole-number key.
+POSITION_BLOCK = 100_000
+
 
 def _offsets(counts: DataFrame, order: Sequence[str], count_col: str) -> DataFrame:
     """Exclusive prefix sum of ``count_col`` over a small table ordered by ``order``."""
@@ -20,25 +23,21 @@ def _offsets(counts: DataFrame, order: Sequence[str], count_col: str) -> DataFra
     return counts.withColumn("_offset", F.coalesce(F.sum(count_col).over(before), F.lit(0)))
 
 
-def with_dense_position(df: DataFrame, order: Sequence[str | Column], name: str = "row_position",
-                        partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0..n-1 following ``order``, which must be a total order.
+def with_dense_position(df: DataFrame, order: str, name: str = "row_position",
+                        block: int = POSITION_BLOCK) -> DataFrame:
+    """Add ``name`` = 0..n-1 following the whole-number column ``order``, without repeats.
 
-    The rows are range-partitioned on ``order`` and sorted within partitions, so every
-    partition holds one contiguous slice; the per-partition row counts (one row per
-    partition) give the offsets.
+    Rows are numbered within fixed blocks of ``block`` key values, and the blocks' row
+    counts (one row per block) give the offsets.  A row's block depends on its key alone, so
+    counts and numbers agree however Spark partitions either of them.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, ["_part"], "_n").select("_part", "_offset")
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local",
-                                                                         "_offset")
+    placed = df.withColumn("_block", F.expr(f"`{order}` div {int(block)}L"))
+    offsets = _offsets(placed.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")),
+                       ["_block"], "_n").select("_block", "_offset")
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(order)) - 1
+    return (placed.withColumn("_local", within).join(offsets, "_block")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_block", "_local", "_offset"))
 
 
 def with_split_position(df: DataFrame, name: str = "row_position",

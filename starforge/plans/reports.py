@@ -226,7 +226,8 @@ def monthly_repeat_buyers(headers: DataFrame) -> DataFrame:
 def user_type_product_mix(fact: DataFrame, user_dim: DataFrame,
                           product_dim: DataFrame) -> DataFrame:
     """Fact sales per user type and product type: fact rows, distinct buyers and summed
-    prices; a user or product without a dimension row falls under NULL.
+    prices; a user or product without a dimension row falls under NULL, and a user id that the
+    dimension holds more than once counts once, under its first type.
 
     The fact is first reduced to one row per (user, product), so only that table
     meets the (size-checked, broadcast when small) dimensions.
@@ -234,7 +235,7 @@ def user_type_product_mix(fact: DataFrame, user_dim: DataFrame,
     per_pair = fact.groupBy("USER_ID", "PRODUCT_NAME").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(X.price_decimal("PRODUCT_PRICE")).alias("_price"))
-    users = broadcast_if_small(user_dim.select("USER_ID", "USER_TYPE"))
+    users = broadcast_if_small(user_dim.groupBy("USER_ID").agg(F.min("USER_TYPE").alias("USER_TYPE")))
     types = broadcast_if_small(product_dim.select("PRODUCT_NAME", "PRODUCT_TYPE"))
     return (per_pair.join(users, "USER_ID", "left").join(types, "PRODUCT_NAME", "left")
             .groupBy("USER_TYPE", "PRODUCT_TYPE")

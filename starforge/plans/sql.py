@@ -533,7 +533,7 @@ USER_TYPE_PRODUCT_MIX_SQL = _with(FACT_CTE + "," + USERS_CTE, """
 SELECT u.USER_TYPE, p.PRODUCT_TYPE, count(*) AS fact_rows, count(DISTINCT f.USER_ID) AS buyers,
        CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
 FROM fact f
-LEFT JOIN user_dim u ON u.USER_ID = f.USER_ID
+LEFT JOIN (SELECT USER_ID, min(USER_TYPE) AS USER_TYPE FROM user_dim GROUP BY USER_ID) u ON u.USER_ID = f.USER_ID
 LEFT JOIN product_dim p ON p.PRODUCT_NAME = f.PRODUCT_NAME
 GROUP BY 1, 2""")
 

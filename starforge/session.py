@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream progress and scratch files.
 
     Uses the session's checkpoint directory when one is set (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``).  Otherwise it sets one below the
-    warehouse directory, which deployments place on shared storage.
+    or ``SparkContext.setCheckpointDir``).  Without one, a local session gets a folder below
+    its warehouse directory and a cluster session fails, as executors would not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_starforge_checkpoints"
     sc.setCheckpointDir(configured)

@@ -37,13 +37,6 @@ def batch_log(output: str):
     return write
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Current values of an update log: per key, the row of the newest batch."""
-    newest = log.groupBy(*keys).agg(F.max(BATCH).alias("_newest"))
-    return (log.join(newest, keys).where(F.col(BATCH) == F.col("_newest"))
-            .drop("_newest", BATCH))
-
-
 def read_log(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """All batches written by ``batch_log`` (empty when nothing was written)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +11,7 @@ from starforge import functions as X
 from starforge.plans.audits import late_header_rows
 from starforge.plans.orders import order_headers_clean
 from starforge.schemas import FEEDS
-from starforge.streaming.common import (BATCH, batch_log, latest_per_key, read_log,
+from starforge.streaming.common import (BATCH, batch_log, read_log,
                                         read_stream, run)
 
 HEADERS = FEEDS["order_headers"]
@@ -42,43 +42,45 @@ LOAD_STATE = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()),
                            T.StructField("late_rows", T.LongType())])
 
 
+def _is_late() -> Column:
+    """Delivered more than a day after the transaction time."""
+    return (X.ntz_micros("loaded_at") - X.ntz_micros(X.parse_timestamp("transaction_date"))
+            > F.lit(24 * 3600 * 1_000_000))
+
+
 def stream_hourly_load_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                              files_per_batch: int | None = None,
-                              lateness: str = "1 hour") -> StreamingQuery:
-    """Per (load hour, order): rows and late rows, updated as headers arrive.
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Log the rows and late rows per (load hour, order) of every micro-batch.
 
-    Headers arrive in load order, so the state of an hour is dropped once the stream
-    has moved ``lateness`` past it.  Each micro-batch's updated keys go to an update
-    log; ``hourly_load_counts_result`` folds the log into the per-hour report.
+    No state is kept between batches, so load hours may arrive in any order and none is ever
+    closed; ``hourly_load_counts_result`` sums the log into the per-hour report.
     """
+    log = batch_log(output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch.groupBy(*LOAD_KEYS).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.when(_is_late(), 1).otherwise(0)).cast("bigint").alias("late_rows")), batch_id)
+
     stream = read_stream(spark, source, HEADERS, files_per_batch)
-    late = (X.ntz_micros("loaded_at") - X.ntz_micros(X.parse_timestamp("transaction_date"))
-            > F.lit(24 * 3600 * 1_000_000))
-    keyed = (stream.withColumn("load_instant", X.utc_instant("loaded_at"))
-             .withWatermark("load_instant", lateness)
-             .groupBy("load_instant", "loaded_at", "order_id")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"))
-             .drop("load_instant"))
-    return run(keyed.writeStream.outputMode("update").foreachBatch(batch_log(output))
-               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
 
 
 def hourly_load_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    """Per load hour: rows, distinct orders and late rows, from the update log."""
-    current = latest_per_key(read_log(spark, output, LOAD_STATE), LOAD_KEYS)
-    return current.groupBy("loaded_at").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                            F.count(F.lit(1)).alias("orders"),
-                                            F.sum("late_rows").cast("bigint").alias("late_rows"))
+    """Per load hour: rows, distinct orders and late rows, from the batch log."""
+    per_order = read_log(spark, output, LOAD_STATE).groupBy(*LOAD_KEYS).agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    return per_order.groupBy("loaded_at").agg(F.sum("rows").cast("bigint").alias("rows"),
+                                              F.count(F.lit(1)).alias("orders"),
+                                              F.sum("late_rows").cast("bigint").alias("late_rows"))
 
 
 def hourly_load_counts(headers: DataFrame) -> DataFrame:
     """The same report computed over the whole header table at once."""
-    late = (X.ntz_micros("loaded_at") - X.ntz_micros(X.parse_timestamp("transaction_date"))
-            > F.lit(24 * 3600 * 1_000_000))
     return headers.groupBy("loaded_at").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
-        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"))
+        F.sum(F.when(_is_late(), 1).otherwise(0)).cast("bigint").alias("late_rows"))
 
 
 WEEK_COUNTS = T.StructType([T.StructField("week_start", T.TimestampNTZType()),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import operators as O
+from starforge.operators.keys import rekey_assignments
 
 
 def test_keep_first_groups_nulls(spark):
@@ -40,11 +41,22 @@ def test_unused_ids_compare_text(spark):
     assert free == {12344, 12346}
 
 
-def test_dense_position_is_independent_of_partitioning(spark):
-    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(7)
-    for parts in (1, 3, 8):
-        got = O.with_dense_position(df, ["k"], "pos", partitions=parts)
-        assert all(r.k == r.pos for r in got.collect())
+@pytest.mark.parametrize("parts", [3, 8, 40])
+def test_dense_position_is_exact_beside_other_columns(spark, parts):
+    df = (spark.range(100_000).select((F.col("id") * 7919 % 100_000 * 3 - 150_000).alias("k"),
+                                      F.sha2(F.col("id").cast("string"), 256).alias("other"))
+          .repartition(parts))
+    got = O.with_dense_position(df, "k", "pos", block=1000)
+    wrong = got.where(F.col("pos") != (F.col("k") + 150_000) / 3).count()
+    assert wrong == 0 and got.count() == 100_000 and got.columns == ["k", "other", "pos"]
+
+
+def test_many_repeats_get_the_smallest_free_numbers_in_order(spark):
+    ids = spark.range(60_000).select(F.col("id").alias("idx"), F.when(F.col("id") < 30_000, F.concat(F.lit("USER"), F.col("id") + 10_000))
+                                     .otherwise(F.lit("USER10000")).alias("user_id"), F.lit("x").alias("name"))
+    changes = rekey_assignments(ids, "user_id", "idx")
+    assert changes.count() == 30_000
+    assert changes.where(F.col("new_id") != F.concat(F.lit("USER"), F.col("idx") + 10_000)).count() == 0
 
 
 def test_join_by_position_cuts_longer_side(spark):

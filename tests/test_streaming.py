@@ -34,10 +34,10 @@ def header_rows():
     ]
 
 
-def write_hour_files(folder, rows, hours):
+def write_hour_files(folder, rows, hours, start=0):
     """One Parquet file per load hour, written oldest first."""
     frame = pd.DataFrame(rows, columns=[f.name for f in FEEDS["order_headers"].fields])
-    for i, hour in enumerate(hours):
+    for i, hour in enumerate(hours, start):
         part = frame[frame["loaded_at"] == hour]
         path = os.path.join(folder, f"hour-{i:03d}.parquet")
         part.to_parquet(path, index=False, coerce_timestamps="us")
@@ -91,6 +91,18 @@ def test_load_count_stream_matches_batch(spark):
     assert late[hours[1]] == 1
 
 
+def test_load_hours_may_arrive_in_any_order_and_after_a_restart(spark):
+    rows = header_rows()
+    hours = sorted({r[4] for r in rows}, reverse=True)
+    src, out, ck = landing(), landing(), landing()
+    write_hour_files(src, rows, hours[:1])
+    H.stream_hourly_load_counts(spark, src, out, ck, files_per_batch=1)
+    write_hour_files(src, rows, hours[1:], start=1)
+    H.stream_hourly_load_counts(spark, src, out, ck, files_per_batch=1)
+    batch = H.hourly_load_counts(spark.createDataFrame(rows, FEEDS["order_headers"]))
+    assert rows_of(H.hourly_load_counts_result(spark, out).collect()) == rows_of(batch.collect())
+
+
 def test_order_dimension_stream_replaces_rows_of_late_headers(spark):
     """Made-up orders: o1 and o2 have lines; o2's header arrives late, o3 has no lines."""
     from starforge.streaming import orders as O
