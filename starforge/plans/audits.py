@@ -114,19 +114,26 @@ def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def fact_orphan_keys(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per fact key: NULL rows, rows whose value is missing from the dimension, and
-    the distinct missing values.  Fact values are counted per value first."""
-    parts = []
-    for key, (dim, dim_col) in dims.items():
-        per_value = fact.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        known = dim.select(F.col(dim_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-        nulls = per_value.where(F.col("value").isNull()).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("null_rows"))
-        orphans = (per_value.where(F.col("value").isNotNull())
-                   .join(known, "value", "left_anti")
-                   .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                        F.count(F.lit(1)).alias("orphan_values")))
-        parts.append(_one_row(nulls, orphans).select(F.lit(key).alias("key_column"), "*"))
-    return _union(parts)
+    the distinct missing values.
+
+    One pass over the fact counts the values of all keys, merged map-side; the counts then
+    meet the values of all dimensions in one join.
+    """
+    keys = F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("string").alias("value")) for k in dims])
+    counts = (fact.select(F.explode(keys).alias("k")).groupBy("k.key_column", "k.value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    known = _union([dim.select(F.lit(k).alias("key_column"), F.col(c).cast("string").alias("value"))
+                    for k, (dim, c) in dims.items()]).where("value is not null").distinct()
+    found = counts.join(known.withColumn("known", F.lit(True)), ["key_column", "value"], "left")
+    empty, orphan = F.col("value").isNull(), F.col("value").isNotNull() & F.col("known").isNull()
+    sums = found.groupBy("key_column").agg(
+        F.sum(F.when(empty, F.col("n")).otherwise(0)).cast("bigint").alias("null_rows"),
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"))
+    every = fact.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, dims))).alias("key_column"))
+    zero = F.lit(0).cast("bigint")
+    return every.join(sums, "key_column", "left").select(
+        "key_column", *[F.coalesce(c, zero).alias(c) for c in ("null_rows", "orphan_rows", "orphan_values")])
 
 
 def late_header_rows(headers: DataFrame, hours: int = 24) -> DataFrame:
