@@ -28,8 +28,9 @@ FIT_ROWS = 1500
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.05
 TEMPERATURES = np.geomspace(0.05, 20, 80)
-#: Documents under this probability are not trusted to be in their predicted language.
-ACCEPT_SCORE = 0.5
+#: Documents under this probability fit no learnt language.  Short texts full of numbers and
+#: addresses stay above it.
+ACCEPT_SCORE = 0.3
 _MIX = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 
 
