@@ -332,6 +332,17 @@ def monthly_repeat_buyers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.monthly_repeat_buyers(FeedSet(spark, feed_dir)["order_headers"])
 
 
+def user_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Users of each monthly cohort who order again in later months."""
+    return reports.user_cohort_retention(Warehouse(spark, feed_dir).order_headers_clean)
+
+
+def orders_in_transit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders placed, arriving and under way per calendar day."""
+    w = Warehouse(spark, feed_dir)
+    return reports.orders_in_transit(w.order_headers_clean, w.feeds["order_delays"])
+
+
 def user_type_product_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fact sales per user type and product type."""
     w = Warehouse(spark, feed_dir)

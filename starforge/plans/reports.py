@@ -223,6 +223,60 @@ def monthly_repeat_buyers(headers: DataFrame) -> DataFrame:
         .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers")))
 
 
+def user_cohort_retention(headers: DataFrame) -> DataFrame:
+    """Retention per cohort, the users who first ordered in the same month: how many of them
+    order in each later month up to the latest month of any order, months without any included.
+
+    The months of a user fit in one row, so the headers are shuffled once, by user.
+    """
+    months = (headers.where("USER_ID is not null and TRANSACTION_DATE is not null")
+              .groupBy("USER_ID").agg(F.collect_set(F.trunc("TRANSACTION_DATE", "month")).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users")))
+
+    def apart(late, early):
+        return F.months_between(late, early).cast("int")
+
+    active = active.withColumn("months_later", apart(F.col("month"), F.col("cohort_month")))
+    latest = F.max("month").over(Window.partitionBy())
+    cohorts = (active.withColumn("latest", latest).where("months_later = 0")
+               .select("cohort_month", F.col("active_users").alias("cohort_users"),
+                       F.explode(F.sequence(F.lit(0), apart(F.col("latest"), F.col("cohort_month")))).alias("months_later")))
+    return (cohorts.join(active.drop("month"), ["cohort_month", "months_later"], "left")
+            .select("cohort_month", "months_later", "cohort_users",
+                    F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"))
+            .withColumn("share", F.col("active_users") / F.col("cohort_users")))
+
+
+def orders_in_transit(headers: DataFrame, delays: DataFrame) -> DataFrame:
+    """Per calendar day: orders placed, orders arriving, and orders under way.
+
+    An order is placed on its earliest transaction day and arrives on the latest estimated
+    day plus its largest delay.  Orders are reduced to events per day before they are summed
+    over the calendar, which has one row per day.
+    """
+    day = F.to_date("TRANSACTION_DATE")
+    estimate = F.regexp_extract("ESTIMATED_ARRIVAL", r"^([0-9]+) *days?", 1).try_cast("int")
+    dated = headers.select("ORDER_ID", day.alias("day"), F.date_add(day, estimate).alias("due")).where(
+        "day is not null and due is not null")
+    late = delays.groupBy("order_id").agg(F.max("delay_in_days").cast("int").alias("late"))
+    orders = (dated.groupBy("ORDER_ID").agg(F.min("day").alias("placed"), F.max("due").alias("due"))
+              .join(late, "ORDER_ID", "left")
+              .select("placed", F.date_add("due", F.coalesce("late", F.lit(0))).alias("arrived")))
+    under_way = (F.col("arrived") > F.col("placed")).cast("int")
+    one, none = F.lit(1), F.lit(0)
+    events = (orders.select(F.inline(F.array(
+        F.struct(F.col("placed").alias("day"), one.alias("placed"), none.alias("arrived"), under_way.alias("change")),
+        F.struct(F.col("arrived").alias("day"), none.alias("placed"), one.alias("arrived"), (-under_way).alias("change")))))
+        .groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "arrived", "change")]))
+    calendar = events.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo is not null").select(
+        F.explode(F.sequence("lo", "hi")).alias("day"))
+    return (calendar.join(events, "day", "left")
+            .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("placed", "arrived", "change")])
+            .select("day", "placed", "arrived",
+                    F.sum("change").over(Window.orderBy("day")).cast("bigint").alias("in_transit")))
+
+
 def user_type_product_mix(fact: DataFrame, user_dim: DataFrame,
                           product_dim: DataFrame) -> DataFrame:
     """Fact sales per user type and product type: fact rows, distinct buyers and summed

@@ -529,6 +529,35 @@ FROM (SELECT CAST(date_trunc('month', {ts('transaction_date')}) AS DATE) AS mont
 GROUP BY month
 """
 
+USER_COHORT_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {ts('transaction_date')}) AS DATE) AS month
+                FROM order_headers WHERE user_id IS NOT NULL AND {ts('transaction_date')} IS NOT NULL),
+firsts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+cohorts AS (SELECT cohort_month, count(*) AS cohort_users FROM firsts GROUP BY 1),
+grid AS (SELECT cohort_month, cohort_users, unnest(range(0, CAST(date_diff('month', cohort_month,
+                (SELECT max(month) FROM active)) AS BIGINT) + 1)) AS months_later FROM cohorts),
+counts AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_later, count(*) AS n
+           FROM active JOIN firsts USING (user_id) GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_later AS INT) AS months_later, cohort_users, coalesce(n, 0) AS active_users,
+       coalesce(n, 0) / cohort_users AS share
+FROM grid LEFT JOIN counts USING (cohort_month, months_later)
+"""
+
+ORDERS_IN_TRANSIT_SQL = f"""
+WITH dated AS (SELECT order_id, CAST({ts('transaction_date')} AS DATE) AS day,
+                      TRY_CAST(regexp_extract(estimated_arrival, '^([0-9]+) *days?', 1) AS INT) AS days FROM order_headers),
+late AS (SELECT order_id, max(delay_in_days) AS late FROM order_delays GROUP BY 1),
+orders_ AS (SELECT order_id, min(day) AS placed, max(day + days) AS due FROM dated
+            WHERE day IS NOT NULL AND days IS NOT NULL GROUP BY 1),
+spans AS (SELECT placed, due + CAST(coalesce(late, 0) AS INT) AS arrived FROM orders_ LEFT JOIN late USING (order_id)),
+calendar AS (SELECT CAST(unnest(generate_series(CAST(min(least(placed, arrived)) AS TIMESTAMP),
+             CAST(max(greatest(placed, arrived)) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT day, count(*) FILTER (placed = day) AS placed, count(*) FILTER (arrived = day) AS arrived,
+       count(*) FILTER (placed <= day AND arrived > day) AS in_transit
+FROM calendar LEFT JOIN spans ON placed <= day AND arrived >= day OR arrived = day OR placed = day
+GROUP BY day
+"""
+
 USER_TYPE_PRODUCT_MIX_SQL = _with(FACT_CTE + "," + USERS_CTE, """
 SELECT u.USER_TYPE, p.PRODUCT_TYPE, count(*) AS fact_rows, count(DISTINCT f.USER_ID) AS buyers,
        CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
