@@ -1,8 +1,8 @@
 """Joins of the warehouse jobs.
 
 All are equi-joins that keep every matching combination (many-to-many).  Dimension
-lookups broadcast the dimension only after checking its size; beyond the limit the
-planner's shuffle join (with adaptive skew splitting) is used instead.
+lookups write their small side once, so that Spark knows its bytes and broadcasts it only
+below its threshold; beyond it a shuffle join (with adaptive skew splitting) is used.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from starforge.functions.text import title_case
 from starforge.operators.positions import with_split_position
+from starforge.session import scratch_folder
 
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` read back from a copy in the shared scratch folder.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint when ``df`` has at most ``max_rows`` rows (checked with a bounded
-    count that stops after ``max_rows + 1`` rows); otherwise ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    It is computed once however many joins use it, and Spark broadcasts it when the size of
+    its files is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = scratch_folder(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -113,7 +115,7 @@ def name_map(lines: DataFrame, catalog: DataFrame, name_col: str = "product_name
     """
     raw = lines.select(F.col(name_col).alias("_raw")).distinct()
     return (raw.withColumn(catalog_name, title_case("_raw"))
-            .join(broadcast_if_small(catalog), catalog_name, how))
+            .join(catalog, catalog_name, how))
 
 
 def lookup_by_name(lines: DataFrame, catalog: DataFrame, name_col: str = "product_name",
@@ -122,8 +124,8 @@ def lookup_by_name(lines: DataFrame, catalog: DataFrame, name_col: str = "produc
 
     Lines whose name matches no catalog row are dropped.  A static input is joined on
     the raw name with its ``name_map``; a stream title-cases each arriving line and
-    joins the catalog directly.  Either small side is broadcast when its size is
-    within the limit, which also keeps a product that holds a large share of all
+    joins the catalog directly.  Either small side is broadcast when its size
+    allows, which also keeps a product that holds a large share of all
     lines from landing in a single shuffle partition.
     """
     if lines.isStreaming:

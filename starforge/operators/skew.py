@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import BROADCAST_ROW_LIMIT
+from starforge.operators.joins import broadcast_if_small
 
 HOT_KEY_ROWS = 5_000_000
 SAMPLE_FRACTION = 0.01
@@ -42,12 +42,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_KEY_ROWS,
 
 
 def _hot_table(hot: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hot list, broadcast when within the limit, or None when it is empty."""
-    table = hot.select(*keys, "_slices")
-    rows = table.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if rows == 0:
-        return None
-    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+    """The hot list, computed once, or None when it is empty."""
+    table = broadcast_if_small(hot.select(*keys, "_slices"))
+    return None if table.isEmpty() else table
 
 
 def _sliced_join(big: DataFrame, small: DataFrame, keys: list[str], table: DataFrame,
@@ -72,7 +69,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot: Data
     A ``big`` row of a hot key takes slice ``xxhash64(row) mod slices``, so repeated
     keys spread while a retried task puts every row in the same slice again; the
     ``small`` rows of a hot key are repeated for every slice.  Keys outside ``hot``
-    have the single slice 0.  The hot list is counted first (bounded): when it is
+    have the single slice 0.  The hot list is written first: when it is
     empty the plain join is planned, when small it is broadcast, else joined by a
     shuffle.
     """

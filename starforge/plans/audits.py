@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge import functions as X
 from starforge.operators import broadcast_if_small, dedup_counts, key_uniqueness
@@ -136,6 +137,34 @@ def fact_orphan_keys(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, str]])
         "key_column", *[F.coalesce(c, zero).alias(c) for c in ("null_rows", "orphan_rows", "orphan_values")])
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: rows, non-NULL values, different ones, and the lowest and
+    highest as text (numbers by size, text by code point).
+
+    Values are counted map-side, so the shuffle carries one row per different value.
+    """
+    columns, counts = [], []
+    for table, df in tables.items():
+        columns += [(table, f.name) for f in df.schema.fields]
+        cells = [F.struct(F.lit(f.name).alias("column_name"),
+                          (F.col(f.name) if isinstance(f.dataType, T.NumericType) else F.lit(None))
+                          .cast("decimal(38,9)").alias("number"),
+                          F.col(f.name).cast("string").alias("value")) for f in df.schema.fields]
+        counts.append(df.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "value")
+                      .agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(table)))
+    keys = ["table_name", "column_name"]
+    filled = F.col("value").isNotNull()
+    cell = F.when(filled, F.struct("number", "value"))
+    profile = _union(counts).groupBy(*keys).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(filled, F.col("n"))).alias("filled"),
+        F.count_if(filled).alias("distinct_values"),
+        F.min(cell)["value"].alias("lowest"), F.max(cell)["value"].alias("highest"))
+    every = next(iter(tables.values())).sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    return every.join(profile, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "filled", "distinct_values")],
+        "lowest", "highest")
+
+
 def late_header_rows(headers: DataFrame, hours: int = 24) -> DataFrame:
     """Header rows delivered more than ``hours`` after their transaction time."""
     dated = headers.withColumn("transaction_date", X.parse_timestamp("transaction_date"))
@@ -166,13 +195,14 @@ FORMAT_RULES: list[tuple[str, str, str, callable]] = [
 
 def format_violations(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Quarantine rows: every non-NULL value that breaks its feed's format rule,
-    with table, column, rule and the value as text."""
+    with table, column, rule, the value as text and its whole row as JSON."""
     parts = []
     for table, column, rule, good in FORMAT_RULES:
         c = F.col(column)
         parts.append(feeds[table].where(c.isNotNull() & ~good(c)).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"), c.cast("string").alias("value")))
+            F.lit(rule).alias("rule"), c.cast("string").alias("value"),
+            F.to_json(F.struct("*")).alias("row")))
     return _union(parts)
 
 

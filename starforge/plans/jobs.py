@@ -299,20 +299,20 @@ def validate_feed_formats(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Full refresh of the seven tables into a fresh folder; their row counts."""
+    """Full refresh of the seven tables, published as database ``warehouse``; their row counts."""
     from starforge.plans.refresh import refresh_warehouse, table_counts
-    from starforge.session import scratch_folder
+    from starforge.session import warehouse_root
 
-    paths = refresh_warehouse(spark, feed_dir, scratch_folder(spark, "warehouse"))
+    paths = refresh_warehouse(spark, feed_dir, f"{warehouse_root(spark)}/starforge", database="warehouse")
     return table_counts(spark, paths)
 
 
 def publish_catalog_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Save the seven tables in the ``warehouse`` catalog database; their columns."""
     from starforge.plans import refresh
-    from starforge.session import scratch_folder
+    from starforge.session import warehouse_root
 
-    return refresh.publish_catalog_tables(spark, feed_dir, scratch_folder(spark, "catalog"))
+    return refresh.publish_catalog_tables(spark, feed_dir, f"{warehouse_root(spark)}/starforge")
 
 
 def campaign_sales_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -343,6 +343,17 @@ def orders_in_transit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.orders_in_transit(w.order_headers_clean, w.feeds["order_delays"])
 
 
+def order_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Units, catalog value, discount and net value per order."""
+    w = Warehouse(spark, feed_dir)
+    return reports.order_revenue(w.order_lines_clean, w.order_campaign_links, w.campaign_dimension)
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return reports.products_bought_together(Warehouse(spark, feed_dir).order_lines_clean)
+
+
 def user_type_product_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fact sales per user type and product type."""
     w = Warehouse(spark, feed_dir)

@@ -3,12 +3,16 @@
 Shared intermediates (the product dimension, the clean lines, headers, links, delays
 and assignments, the clean user feeds) are staged once as Parquet and read back, so
 the fact and the order dimension do not recompute them and their lineage is cut.
-The seven tables are then written in dependency order, replacing the previous run,
-and optionally published to the session catalog.
+The seven tables are then written in dependency order.  Every run has its own folder, and the
+catalog's tables move to it together at the end, so a failed run leaves the previous tables whole.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from starforge.plans import audits, dimensions, orders, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES, STAR_TABLES, TABLES
 from starforge.sinks import catalog_columns, publish_catalog, write_parquet
+from starforge.sources.exports import Shard, land_exports
 
 STAGED = ["product_dimension", "order_lines_clean", "order_headers_clean",
           "order_campaign_links", "order_delays_clean", "order_assignments",
@@ -26,7 +31,7 @@ STAGED = ["product_dimension", "order_lines_clean", "order_headers_clean",
 def write_quality_outputs(spark: SparkSession, w: Warehouse, stage: str,
                           product_dim: DataFrame) -> None:
     """Side outputs next to the staged feeds: lines whose product matches no catalog
-    name, header rows delivered more than a day late, and every raw value that
+    name, header rows delivered more than a day late, and every raw row with a value that
     breaks its feed's documented format (with table, column and rule)."""
     write_parquet(orders.unmatched_order_lines(w.feeds["line_feed"], product_dim),
                   f"{stage}/unmatched_order_lines")
@@ -37,12 +42,16 @@ def write_quality_outputs(spark: SparkSession, w: Warehouse, stage: str,
 
 def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
                       database: str | None = None, quality: bool = True) -> dict[str, str]:
-    """Rebuild all seven tables under ``output_root`` and return their paths.
+    """Rebuild all seven tables in a new folder below ``output_root`` and return their paths.
 
-    With ``quality`` the quarantine side outputs are written beside the staged feeds.
+    ``sales_wide_table`` is written beside them.  With ``database`` the tables are published there.
+    With ``quality`` the quarantine side outputs are written beside the staged feeds.  Folders of
+    earlier runs stay until their owner removes them.
     """
     w = Warehouse(spark, feed_dir)
-    stage = f"{output_root.rstrip('/')}/_staging"
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    root = f"{output_root.rstrip('/')}/run-{started}-{uuid.uuid4().hex[:8]}"
+    stage = f"{root}/_staging"
     for name in STAGED:
         write_parquet(getattr(w, name), f"{stage}/{name}")
     read = {name: spark.read.parquet(f"{stage}/{name}") for name in STAGED}
@@ -77,15 +86,26 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, output_root: str,
     }
     paths = {}
     for name in STAR_TABLES:
-        path = f"{output_root.rstrip('/')}/{name}"
-        write_parquet(tables[name].to(TABLES[name]), path)
-        paths[name] = path
-        if database:
-            publish_catalog(spark.read.parquet(path), database, name, TABLES[name],
-                            location=f"{output_root.rstrip('/')}/_catalog/{database}/{name}")
+        paths[name] = f"{root}/{name}"
+        write_parquet(tables[name].to(TABLES[name]), paths[name])
+    built = {name: spark.read.parquet(path) for name, path in paths.items()}
+    write_parquet(orders.sales_wide_table(built["transaction_fact"], built["product_dimension"],
+                                          built["merchant_dimension"], built["staff_dimension"]),
+                  f"{root}/sales_wide_table")
+    if database:
+        for name, path in paths.items():
+            publish_catalog(spark, path, database, name, TABLES[name])
     return paths
 
 
+def refresh_from_exports(spark: SparkSession, exports: Mapping[str, Sequence[Shard]], output_root: str,
+                         trusted: bool = False, database: str | None = None) -> dict[str, str]:
+    """``refresh_warehouse`` from the departments' raw files (see ``land_exports``)."""
+    feed_dir = f"{output_root.rstrip('/')}/feeds-{uuid.uuid4().hex[:8]}"
+    land_exports(spark, exports, feed_dir, trusted)
+    return refresh_warehouse(spark, feed_dir, output_root, database)
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row count of every published table, read back from its files."""
     rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]

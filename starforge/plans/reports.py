@@ -298,6 +298,55 @@ def user_type_product_mix(fact: DataFrame, user_dim: DataFrame,
                  F.sum("_price").cast(MONEY).alias("total_price")))
 
 
+def order_revenue(lines: DataFrame, links: DataFrame, campaign_dim: DataFrame) -> DataFrame:
+    """Per order with clean lines: its units, what they cost at catalog prices, and what is left
+    after the largest discount of the campaigns that the order availed.
+
+    Lines without a number of units or a price are counted in ``open_lines`` and add nothing
+    else.  Orders are summed before the discounts join them.
+    """
+    units = F.regexp_extract("QUANTITY", "^[0-9]+", 0).try_cast("bigint")
+    priced = lines.select("ORDER_ID", units.alias("units"), X.price_decimal("PRODUCT_PRICE").alias("price"))
+    amount = F.col("units") * F.col("price")
+    known = amount.isNotNull()
+    sums = priced.groupBy("ORDER_ID").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~known).alias("open_lines"),
+        F.coalesce(F.sum(F.when(known, F.col("units"))), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("gross"))
+    percent = F.regexp_extract("CAMPAIGN_DISCOUNT", r"[0-9]+(\.[0-9]+)?", 0).try_cast(MONEY)
+    discounts = campaign_dim.groupBy(F.col("CAMPAIGN_ID").alias("campaign_id")).agg(F.max(percent).alias("percent"))
+    availed = (links.where("availed = 1").select("order_id", "campaign_id").distinct()
+               .join(broadcast_if_small(discounts), "campaign_id")
+               .groupBy(F.col("order_id").alias("ORDER_ID")).agg(F.max("percent").alias("percent")))
+    off = F.coalesce("percent", F.lit(0)).cast(MONEY)
+    left = F.round(F.col("gross") * (F.lit(100) - off) * F.lit("0.01").cast("decimal(3,2)"), 2)
+    return (sums.join(availed, "ORDER_ID", "left")
+            .select("ORDER_ID", "lines", "open_lines", "units", "gross", off.alias("discount_percent"),
+                    left.cast(MONEY).alias("net")))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products that some order holds together: orders with both, orders with
+    each, and the lift, how many times more often than by chance they meet.
+
+    An order's distinct products fit in one row, as the catalog bounds them.  Pairs of a product
+    with itself carry the orders per product, so one pass over the baskets counts everything.
+    """
+    baskets = lines.groupBy("ORDER_ID").agg(F.array_sort(F.collect_set("PRODUCT_NAME")).alias("products"))
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    rest = F.slice("products", F.col("place") + 1, F.size("products"))
+    pairs = (firsts.select("product_a", F.explode(rest).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    alone = F.when(F.col("product_a") == F.col("product_b"), F.col("orders"))
+    total = lines.select(F.count_distinct("ORDER_ID")).scalar().cast("double")
+    return (pairs.withColumns({"orders_a": F.max(alone).over(Window.partitionBy("product_a")),
+                               "orders_b": F.max(alone).over(Window.partitionBy("product_b"))})
+            .where("product_a <> product_b")
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") * total / (F.col("orders_a").cast("double") * F.col("orders_b")))
+                    .alias("lift")))
+
+
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Number of orders per basket size (distinct clean lines of an order) and their
     share of all orders with lines.  Both steps aggregate partially before shuffling,

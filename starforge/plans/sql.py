@@ -558,6 +558,34 @@ FROM calendar LEFT JOIN spans ON placed <= day AND arrived >= day OR arrived = d
 GROUP BY day
 """
 
+ORDER_REVENUE_SQL = _with(LINES_CTE + "," + LINKS_CTE + f""",
+campaign_dim AS ({CAMPAIGN_DIMENSION_SQL}),
+priced AS (
+  SELECT ORDER_ID, TRY_CAST(regexp_extract(QUANTITY, '^[0-9]+') AS BIGINT) AS units,
+         TRY_CAST(PRODUCT_PRICE AS DECIMAL(18,2)) AS price FROM lines_clean),
+sums AS (
+  SELECT ORDER_ID, count(*) AS lines, count(*) FILTER (units IS NULL OR price IS NULL) AS open_lines,
+         CAST(coalesce(sum(units) FILTER (price IS NOT NULL), 0) AS BIGINT) AS units,
+         CAST(coalesce(sum(CAST(units AS INTEGER) * price), 0) AS DECIMAL(18,2)) AS gross
+  FROM priced GROUP BY ORDER_ID),
+availed AS (
+  SELECT k.order_id, max(TRY_CAST(regexp_extract(c.CAMPAIGN_DISCOUNT, '[0-9]+([.][0-9]+)?') AS DECIMAL(18,2))) AS percent
+  FROM links_clean k JOIN campaign_dim c ON c.CAMPAIGN_ID = k.campaign_id WHERE k.availed = 1 GROUP BY 1)""", """
+SELECT sums.ORDER_ID, lines, open_lines, units, gross, coalesce(percent, 0) AS discount_percent,
+       CAST(round(CAST(gross AS DECIMAL(15,2)) * CAST(100 - coalesce(percent, 0) AS DECIMAL(15,2))
+                  * CAST(0.01 AS DECIMAL(3,2)), 2) AS DECIMAL(18,2)) AS net
+FROM sums LEFT JOIN availed a ON a.order_id = sums.ORDER_ID""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(LINES_CTE + """,
+held AS (SELECT DISTINCT ORDER_ID, PRODUCT_NAME FROM lines_clean),
+single AS (SELECT PRODUCT_NAME, count(*) AS n FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.PRODUCT_NAME AS product_a, b.PRODUCT_NAME AS product_b, count(*) AS orders
+  FROM held a JOIN held b ON a.ORDER_ID = b.ORDER_ID AND a.PRODUCT_NAME < b.PRODUCT_NAME GROUP BY 1, 2)""", """
+SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders * (SELECT count(DISTINCT ORDER_ID) FROM held) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON a.PRODUCT_NAME = product_a JOIN single b ON b.PRODUCT_NAME = product_b""")
+
 USER_TYPE_PRODUCT_MIX_SQL = _with(FACT_CTE + "," + USERS_CTE, """
 SELECT u.USER_TYPE, p.PRODUCT_TYPE, count(*) AS fact_rows, count(DISTINCT f.USER_ID) AS buyers,
        CAST(sum(TRY_CAST(f.PRODUCT_PRICE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price

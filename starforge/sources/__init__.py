@@ -8,6 +8,7 @@ inside one task, into text columns that Spark then casts to the declared schema.
 
 from starforge.sources.delimited import scan_csv, scan_tsv
 from starforge.sources.documents import scan_json
+from starforge.sources.exports import land_exports
 from starforge.sources.feeds import FeedSet, feed_path, read_feed
 from starforge.sources.html import scan_html_table
 from starforge.sources.pickled import scan_pickle

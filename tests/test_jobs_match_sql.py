@@ -57,6 +57,8 @@ CASES = {
     "monthly_repeat_buyers": (jobs.monthly_repeat_buyers, S.MONTHLY_REPEAT_BUYERS_SQL),
     "user_cohort_retention": (jobs.user_cohort_retention, S.USER_COHORT_RETENTION_SQL),
     "orders_in_transit": (jobs.orders_in_transit, S.ORDERS_IN_TRANSIT_SQL),
+    "order_revenue": (jobs.order_revenue, S.ORDER_REVENUE_SQL),
+    "products_bought_together": (jobs.products_bought_together, S.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "user_type_product_mix": (jobs.user_type_product_mix, S.USER_TYPE_PRODUCT_MIX_SQL),
     "basket_size_distribution": (jobs.basket_size_distribution, S.BASKET_SIZE_DISTRIBUTION_SQL),
     "approx_heavy_products": (jobs.approx_heavy_products, S.APPROX_HEAVY_PRODUCTS_SQL),

@@ -4,7 +4,9 @@ result when run again into the same folder, and catalog publication."""
 import os
 import tempfile
 
-from starforge.plans import jobs
+import pytest
+
+from starforge.plans import jobs, orders
 from starforge.plans.refresh import publish_catalog_tables, refresh_warehouse, table_counts
 from starforge.schemas import STAR_TABLES, TABLES
 from tests.helpers import data_dir, rows_of
@@ -23,7 +25,21 @@ def test_refresh_twice_gives_same_tables(spark):
         assert spark.read.parquet(path).schema == TABLES[name]
     assert counts["transaction_fact"] == jobs.transaction_fact(spark, data_dir("odd")).count()
     for side in ("unmatched_order_lines", "late_header_rows", "format_quarantine"):
-        assert os.path.isdir(os.path.join(root, "_staging", side))
+        assert os.path.isdir(os.path.join(os.path.dirname(first["transaction_fact"]), "_staging", side))
+
+
+def test_failed_refresh_leaves_the_published_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="starforge-fail-")
+    refresh_warehouse(spark, data_dir("odd"), root, database="wh_fail", quality=False)
+    before = {name: rows_of(spark.table(f"wh_fail.{name}").collect()) for name in STAR_TABLES}
+
+    def fail(*_):
+        raise RuntimeError("no fact today")
+
+    monkeypatch.setattr(orders, "transaction_fact", fail)
+    with pytest.raises(RuntimeError, match="no fact today"):
+        refresh_warehouse(spark, data_dir("sf0.001"), root, database="wh_fail", quality=False)
+    assert {name: rows_of(spark.table(f"wh_fail.{name}").collect()) for name in STAR_TABLES} == before
 
 
 def test_catalog_tables_have_declared_types(spark):
