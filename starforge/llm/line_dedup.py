@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.staging import corpus_table, slices, staged
+from starforge.llm.ngram_join import link_documents
+from starforge.llm.staging import broadcast_ids, corpus_table, slices, staged
 
 MIN_DOCS = 10
 #: Lines per filter shard; a shard's filter takes about 3 bytes a line.
@@ -278,8 +279,30 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _near_copies_counted_once(docs: DataFrame, index: LineIndex) -> LineIndex:
+    """``index`` of ``docs`` with each repeated line counted once per group of near copies.
+
+    Groups are formed among the documents that hold repeated lines.  The other lines have no
+    count any more, so the result cleans ``docs`` but takes no further documents.
+    """
+    exact = index.counts.where(F.col("docs") >= index.min_docs).select("key")
+    held = staged(_maybe_repeated(docs, index).join(exact, "key").select("doc_id", "key"), "repeated-lines")
+    holders = staged(held.select("doc_id").distinct(), "line-holders")
+    linked = link_documents(docs.join(broadcast_ids(holders), "doc_id", "left_semi"))
+    copies = staged(linked.where("doc_id <> component_id").groupBy("doc_id")
+                    .agg(F.min("component_id").alias("component_id")), "line-copies")
+    groups = (held.join(broadcast_ids(copies), "doc_id", "left")
+              .select("key", F.coalesce("component_id", "doc_id").alias("group")).distinct())
+    counts = groups.groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
+    return replace(index, counts=staged(counts, "line-counts"))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them repeat."""
-    cleaned = remove_repeated_lines(docs, build_index(docs))
+    """Documents without the lines that ten or more of them repeat.
+
+    Near copies count as one document: copying a text does not make its lines boilerplate, and
+    a text must survive in one of its copies.
+    """
+    cleaned = remove_repeated_lines(docs, _near_copies_counted_once(docs, build_index(docs)))
     return (cleaned.withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))

@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 
 from starforge.llm import line_dedup
-from starforge.llm.line_dedup import CuckooFilter, build_index, delete, insert, remove_repeated_lines
+from starforge.llm.line_dedup import (CuckooFilter, build_index, delete, drop_repeated_lines, insert,
+                                      remove_repeated_lines)
 
 SCHEMA = "doc_id long, text string, n_lines string, key string, shard int"
 
@@ -69,6 +70,21 @@ def test_deletion_reverses_insertion(spark):
     assert _cleaned(a, back) == _expected(first, 12)
 
 
+def test_copies_alone_do_not_make_lines_boilerplate(spark):
+    rng = random.Random(5)
+
+    def lines(n):
+        return [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(n)]
+
+    copied, edited = lines(4), lines(8)
+    texts = ["\n".join(copied)] * 15 + ["\n".join([*edited, f"edition {i}"]) for i in range(15)]
+    pages = [lines(3) for _ in range(12)]
+    rows = [(i, t, None) for i, t in enumerate([*texts, *["\n".join(["Home | About", *p]) for p in pages]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    out = {r.doc_id: r.text for r in drop_repeated_lines(spark, docs, "").collect()}
+    assert out == dict(enumerate([*texts, *map("\n".join, pages)]))
+
+
 def test_empty_table(spark):
     docs = _frame(spark, [])
     assert remove_repeated_lines(docs, build_index(docs)).collect() == []
