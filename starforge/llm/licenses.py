@@ -1,12 +1,13 @@
-"""Licence notices in documents, found by a trained paragraph classifier.
-
-Paragraphs are lines.  A multinomial logistic regression on word pairs tells licence
-families and "no licence" apart.  It is trained on the notices below, whole and in parts,
-against paragraphs of the corpus, with an elastic net that leaves few weights; only word
-pairs with a weight take part in scoring, which is a join and a sum.  A temperature fitted on
-held-back paragraphs turns scores into probabilities, so the "no licence" class is
-calibrated, and a prediction counts once the paragraph also holds most of a notice of the
-predicted family.
+"""Licence notices in documents, found by known wordings and a trained classifier.
+
+Notices are compared by their word pairs, also over line ends, as source files wrap them.  A
+run of neighbouring lines holds a notice when it has most of the word pairs of a known wording,
+among them one that names the licence family.  So a text can name several families.
+
+A multinomial logistic regression on word pairs tells licence families and "no licence" apart.
+It is trained on the notices below, whole and in parts, against lines of the corpus, with an
+elastic net that leaves few weights.  A temperature fitted on held-back examples turns scores
+into probabilities; a notice that more likely is none does not count.
 """
 
 from __future__ import annotations
@@ -21,31 +22,57 @@ from pyspark.sql import functions as F
 
 from starforge.llm.staging import corpus_table, staged
 
-#: Notices as they appear in files and pages, by licence family.
+#: Notices as they appear in files and pages, by licence family: sentences, titles, short forms.
 NOTICES = {
     "MIT": ["Released under the MIT License.",
             "Licensed under the MIT License. See the LICENSE file for details.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "MIT License", "under the MIT licence", "under MIT", "License: MIT", "SPDX-License-Identifier: MIT"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
-                   "except in compliance with the License."],
+                   "except in compliance with the License.",
+                   "Apache License", "Apache 2.0", "Apache Licence"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"],
+            "GNU General Public License as published by the Free Software Foundation",
+            "GNU General Public License", "GNU GPL", "under the GPL", "under GPL", "under the GPLv3",
+            "under the GPLv2", "under GPLv3", "under GPLv2", "SPDX-License-Identifier: GPL"],
     "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 3.",
-             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "GNU Lesser General Public License", "GNU LGPL", "under the LGPL", "under LGPL",
+             "SPDX-License-Identifier: LGPL"],
     "BSD": ["Released under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "BSD License", "BSD 3-Clause", "BSD 2-Clause", "BSD-style license"],
     "MPL-2.0": ["Released under the Mozilla Public License, version 2.0.",
-                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License 2.0", "MPL 2.0"],
     "CC-BY": ["Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+              "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+              "CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution 3.0"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                 "CC BY-SA", "Creative Commons Attribution-ShareAlike"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                 "CC BY-NC", "Creative Commons Attribution-NonCommercial"],
     "CC0": ["Released under CC0 1.0 Universal.",
-            "To the extent possible under law, the author has waived all copyright and related rights to this work."],
+            "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+            "CC0 1.0"],
+}
+#: Word pairs that name a family; a notice of the family must hold one of them.
+NAMES = {
+    "MIT": ["mit license", "mit licence", "under mit", "license mit", "identifier mit", "hereby granted"],
+    "Apache-2.0": ["apache license", "apache licence", "apache 2"],
+    "GPL": ["gnu general", "gnu gpl", "the gpl", "under gpl", "the gplv3", "the gplv2", "under gplv3", "under gplv2",
+            "identifier gpl"],
+    "LGPL": ["gnu lesser", "gnu lgpl", "the lgpl", "under lgpl", "identifier lgpl"],
+    "BSD": ["the bsd", "bsd license", "bsd 3", "bsd 2", "bsd style", "binary forms"],
+    "MPL-2.0": ["mozilla public", "mpl 2"],
+    "CC-BY": ["by 4", "by 3", "attribution 4", "attribution 3"],
+    "CC-BY-SA": ["by sa", "attribution sharealike"],
+    "CC-BY-NC": ["by nc", "attribution noncommercial"],
+    "CC0": ["cc0 1", "waived all"],
 }
 NONE = "none"
 #: Corpus paragraphs that the classifier sees as examples without a licence, about this many.
@@ -53,8 +80,10 @@ PLAIN_ROWS = 2000
 #: Training examples per notice; in half of them a sixth of the word pairs is missing.
 COPIES = 40
 REG, ELASTIC_NET, ITERATIONS = 0.0005, 0.5, 60
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of a notice's word pairs that a text must hold.
 TEMPLATE_SHARE = 0.7
+#: Neighbouring lines that a notice may be wrapped over.
+WRAPPED_LINES = 10
 _TEMPERATURES = [0.1, 0.2, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0]
 
 
@@ -91,9 +120,10 @@ def _examples(spark: SparkSession, plain: DataFrame) -> DataFrame:
     """Training rows (family, pairs, late): the notices, whole and with some pairs missing, and
     the pairs that corpus paragraphs without a notice share with them."""
     templates = _templates(spark)
-    held = F.greatest(*[F.size(F.array_intersect("pairs", _texts(t))) / len(t) for t in templates])
+    wordings = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
+    holds = F.exists(wordings, lambda t: F.size(F.array_intersect("pairs", t)) >= F.size(t) * TEMPLATE_SHARE)
     plain = (plain.select(word_pairs(F.col("text")).alias("pairs"), F.xxhash64("text").alias("draw"))
-             .where(held < TEMPLATE_SHARE)
+             .where(~holds)
              .withColumn("pairs", F.array_intersect("pairs", _texts(sorted({p for t in templates for p in t})))))
     known = (notices(spark).withColumn("pairs", word_pairs(F.col("text")))
              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
@@ -161,28 +191,70 @@ def _temperature(spark: SparkSession, model: LicenceModel, examples: DataFrame)
     return best.t if best else 1.0
 
 
+def _lines_with_joints(text: Column) -> Column:
+    """The lines of a text, each after the last word of the line before."""
+    lines = F.split(text, "\n")
+    last = lambda line: F.substring_index(F.rtrim(F.substring(line, -64, 64), F.lit(" \t\r*/#;|-")), " ", -1)
+    return F.zip_with(lines, F.concat(F.array(F.lit("")), lines), lambda line, before: F.concat(last(before), F.lit(" "), line))
+
+
+def _wordings(spark: SparkSession) -> DataFrame:
+    """Rows (pair, notice, family, pairs, names): the word pairs of each notice, with how many
+    it has and whether the pair names the family."""
+    known = notices(spark).select("family", F.array_distinct(word_pairs(F.col("text"))).alias("all")).collect()
+    rows = json.dumps([{"pair": p, "notice": i, "family": r.family, "pairs": len(r.all), "names": p in NAMES[r.family]}
+                       for i, r in enumerate(known) for p in r.all])
+    return spark.range(1).select(F.inline(F.from_json(
+        F.lit(rows), "array<struct<pair: string, notice: int, family: string, pairs: int, names: boolean>>")))
+
+
+def _held_notices(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, family, start, end, share, held): runs of lines that hold a known notice."""
+    enough = F.col("count") >= F.col("pairs") * TEMPLATE_SHARE
+    notice = ["doc_id", "notice", "family", "pairs"]
+    lines = docs.select("doc_id", F.posexplode(_lines_with_joints(F.col("text"))).alias("line", "text"))
+    pairs = lines.select("doc_id", "line", F.explode(F.array_distinct(word_pairs(F.col("text")))).alias("pair"))
+    whole = (pairs.join(F.broadcast(_wordings(docs.sparkSession)), "pair").groupBy(*notice)
+             .agg(F.collect_set(F.struct("line", "pair", "names")).alias("hits"))
+             .withColumn("count", F.size(F.array_distinct("hits.pair")))
+             .where(enough & F.exists("hits", lambda h: h["names"])))
+    starts = F.sequence(F.greatest(F.lit(0), F.col("line") - WRAPPED_LINES + 1), F.col("line"))
+    runs = (whole.select(*notice, F.inline("hits")).withColumn("start", F.explode(starts))
+            .groupBy(*notice, "start", "pair").agg(F.min("line").alias("line"), F.first("names").alias("names"))
+            .groupBy(*notice, "start").agg(F.count(F.lit(1)).alias("count"), F.min("line").alias("first"), F.max("line").alias("end"),
+                                           F.max("names").alias("named"), F.sort_array(F.collect_list("pair")).alias("held")))
+    return (runs.where(enough & F.col("named") & (F.col("first") == F.col("start")))
+            .select("doc_id", "family", "start", "end", (F.col("count") / F.col("pairs")).alias("share"), "held"))
+
+
+def _without_overlaps(held: DataFrame) -> DataFrame:
+    """Of a family's notices that share lines, the one with the most word pairs on the fewest lines."""
+    ranked = F.struct(F.size("held").alias("count"), (F.col("start") - F.col("end")).alias("tight"), "share", "start", "end", "held")
+    best = held.groupBy("doc_id", "family").agg(F.sort_array(F.collect_set(ranked), asc=False).alias("all"))
+    apart = F.aggregate("all", F.slice("all", 1, 0), lambda kept, x: F.when(
+        F.exists(kept, lambda k: (k["start"] <= x["end"]) & (x["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(x))))
+    return best.select("doc_id", "family", F.inline(apart)).select("doc_id", "family", "start", "share", "held")
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and licences, an array of (paragraph, family,
-    probability, template_share) in order of paragraphs.  Null and empty texts have none;
-    rows with the same doc_id share their findings; other columns are ignored."""
+    probability, template_share) in order of paragraphs, paragraph being the line, from 0, on
+    which the notice starts.  Null and empty texts have none; rows with the same doc_id share
+    their findings; other columns are ignored."""
     spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    pairs = lines.select("doc_id", "paragraph", F.explode(F.array_distinct(word_pairs(F.col("line")))).alias("pair"))
-    summed = (pairs.join(F.broadcast(model.weights(spark)), "pair").groupBy("doc_id", "paragraph")
-              .agg(F.collect_set("pair").alias("pairs"), *_sum_of("weights", len(model.classes))))
-    scores = [(F.col(f"s{i}") + b) / model.temperature for i, b in enumerate(model.bias)]
-    best = F.greatest(*[F.struct(s.alias("score"), F.lit(c).alias("family")) for s, c in zip(scores, model.classes, strict=True)])
-    named = (summed.select("doc_id", "paragraph", "pairs", best.alias("best"), _log_sum(scores).alias("all"))
-             .where(F.col("best.family") != NONE)
-             .select("doc_id", "paragraph", "pairs", F.col("best.family").alias("family"),
-                     F.exp(F.col("best.score") - F.col("all")).alias("probability")))
-    weighed = [p["pair"] for p in model.pairs]
-    templates = notices(spark).select("family", F.array_intersect(word_pairs(F.col("text")), _texts(weighed)).alias("template")).where(F.size("template") > 0)
-    share = F.size(F.array_intersect("pairs", "template")) / F.size("template")
-    confirmed = (named.join(F.broadcast(templates), "family").groupBy("doc_id", "paragraph", "family", "probability")
-                 .agg(F.max(share).alias("template_share")).where(F.col("template_share") >= TEMPLATE_SHARE))
-    found = confirmed.groupBy("doc_id").agg(F.array_sort(F.collect_set(
-        F.struct("paragraph", "family", "probability", "template_share"))).alias("licences"))
+    single = _without_overlaps(_held_notices(docs))
+    summed = (single.select("doc_id", "family", "start", "share", F.explode("held").alias("pair"))
+              .join(F.broadcast(model.weights(spark)), "pair", "left").groupBy("doc_id", "family", "start", "share")
+              .agg(*_sum_of("weights", len(model.classes))))
+    scores = [(F.coalesce(f"s{i}", F.lit(0.0)) + b) / model.temperature for i, b in enumerate(model.bias)]
+    odds = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
+    family = F.array_position(_texts(model.classes), F.col("family")).cast("int")
+    none = F.element_at("odds", model.classes.index(NONE) + 1) if NONE in model.classes else F.lit(0.0)
+    confirmed = (summed.select("doc_id", "family", "start", "share", F.array(*scores).alias("scores"))
+                 .withColumn("odds", odds).where(F.element_at("odds", family) > none)
+                 .withColumn("probability", F.element_at("odds", family) / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)))
+    found = confirmed.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
+        F.col("start").alias("paragraph"), "family", "probability", F.col("share").alias("template_share")))).alias("licences"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licences", F.array().cast(found.schema["licences"].dataType)).alias("licences"))
 

@@ -26,8 +26,8 @@ def test_notices_are_found_and_plain_text_is_not(spark, model):
     rows, expected = [(900, None, "x", "y"), (901, "", "x", "y"), (902, " \n\n", "x", "y")], {900: [], 901: [], 902: []}
     for i, (family, texts) in enumerate(NOTICES.items()):
         for j, text in enumerate(texts):
-            rows.append((10 * i + j, f"{_plain(rng)}\n\n{text.upper() if j else text}\n{_plain(rng)}", "x", "y"))
-            expected[10 * i + j] = [(2, family)]
+            rows.append((20 * i + j, f"{_plain(rng)}\n\n{text.upper() if j else text}\n{_plain(rng)}", "x", "y"))
+            expected[20 * i + j] = [(2, family)]
     rows += [(500 + i, "\n".join(_plain(rng) for _ in range(20)), "x", "y") for i in range(100)]
     expected |= {500 + i: [] for i in range(100)}
     out = find_licences(spark.createDataFrame(rows, SCHEMA), model).collect()
@@ -35,6 +35,37 @@ def test_notices_are_found_and_plain_text_is_not(spark, model):
     assert all(0.5 < x.probability <= 1 for r in out for x in r.licences)
 
 
+WORDINGS = {
+    """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */""": [(1, "GPL")],
+    """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""": [(1, "LGPL")],
+    """// Licensed under the Apache
+// License, Version 2.0 (the
+// "License"); you may not use
+// this file except in compliance
+// with the License.""": [(0, "Apache-2.0")],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": [(0, "GPL")],
+    "Licensed under the GNU GPL v3": [(0, "GPL")],
+    "Licensed under Apache 2.0": [(0, "Apache-2.0")],
+    "This work is licensed under the GNU Lesser General Public License v3": [(0, "LGPL")],
+    "Dual-licensed under the MIT License and the Apache License, Version 2.0": [(0, "Apache-2.0"), (0, "MIT")],
+    "The general public may see this work under the terms of the museum.": [],
+}
+
+
+def test_wrapped_short_and_double_notices(spark, model):
+    rows = [(i, text, "x", "y") for i, text in enumerate(WORDINGS)]
+    out = find_licences(spark.createDataFrame(rows, SCHEMA), model).collect()
+    assert {r.doc_id: [(x.paragraph, x.family) for x in r.licences] for r in out} == dict(enumerate(WORDINGS.values()))
+
+
 def test_empty_table(spark, model):
     assert find_licences(spark.createDataFrame([], SCHEMA), model).collect() == []
 
