@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,12 +40,15 @@ _ZSTD = pa.Codec("zstd")
 def phrase_counts(data: bytes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For phrases of 1 to ``longest`` words within the pieces of ``data``, lower-cased text with
     ``_BREAK`` between pieces: the different phrases in order of their words, and their counts."""
-    words = np.array(data.replace(_BREAK, b" " + _BREAK + b" ").split(), object)
-    if not len(words):
-        return
-    codes, names = pd.factorize(words, sort=True)  # the break sorts last
+    spaced = pa.array([data.replace(_BREAK, b" " + _BREAK + b" ")], pa.large_binary())
+    words = pc.split_pattern(spaced, b" ").flatten().dictionary_encode()
+    names = words.dictionary.to_numpy(zero_copy_only=False)
+    order = np.argsort(names)
+    codes = np.argsort(order)[words.indices.to_numpy()]
+    names = names[order]
+    codes = codes[codes > 0] if names[0] == b"" else codes
     base = len(names) + 1
-    ends = codes == len(names) - 1 if names[-1] == _BREAK else np.zeros(len(codes), bool)
+    ends = codes == len(names) - 1 if names[-1] == _BREAK else np.zeros(len(codes), bool)  # the break sorts last
     at, phrases = np.flatnonzero(~ends), np.array([], object)
     last = codes[at].astype(np.int64)
     for length in range(1, longest + 1):
@@ -139,10 +143,15 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int, buckets: in
     def total(candidates: pa.Table, counted: pa.Table) -> pa.Table:
         wanted = np.unique(np.frombuffer(b"".join(candidates["a"].to_pylist()), np.uint64))
         totals: Counter[tuple[str, bytes]] = Counter()
-        for lang, packed, counts in zip(*(counted[c].to_pylist() for c in "abc"), strict=True):
-            phrases = np.array(_unpacked(packed).split(b"\n"), object)
-            own = np.isin(_digests(lang, phrases), wanted)
-            for phrase, n in zip(phrases[own], np.frombuffer(_unpacked(counts), "<u4")[own].tolist(), strict=True):
+        rows: dict[str, list[tuple[bytes, bytes]]] = defaultdict(list)
+        for lang, phrases, counts in zip(*(counted[c].to_pylist() for c in "abc"), strict=True):
+            rows[lang].append((_unpacked(phrases), _unpacked(counts)))
+        for lang, parts in rows.items():
+            phrases = np.array(b"\n".join(p for p, _ in parts).split(b"\n"), object)
+            digests = _digests(lang, phrases)
+            own = wanted[np.searchsorted(wanted[:-1], digests)] == digests if len(wanted) else np.zeros(len(digests), bool)
+            counts = np.frombuffer(b"".join(c for _, c in parts), "<u4")[own].tolist()
+            for phrase, n in zip(phrases[own].tolist(), counts, strict=True):
                 totals[lang, phrase] += n
         kept = [(lang, phrase.decode(), phrase.count(b" ") + 1, n)
                 for (lang, phrase), n in totals.items() if n >= min_count]
