@@ -84,7 +84,7 @@ def _open(doc: Column, p: Column) -> Column:
 
 
 def pivotal_round(units: DataFrame, group: str) -> DataFrame:
-    """Rounds ``p`` in (0, 1) of ``units`` (row: unique long, ``group``, size > 0, p) to extra
+    """Rounds ``p`` in (0, 1) of ``units`` (row: a unique key, ``group``, size > 0, p) to extra
     0 or 1 with the sum of size * p kept per group but for one unit.  Returns row, extra."""
     level, settled = 0, []
     units = staged(units.select(F.col(group).alias("grp"), "row", F.col("size").cast("double").alias("size"), "p"),
@@ -113,12 +113,17 @@ def pivotal_round(units: DataFrame, group: str) -> DataFrame:
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """How often each document enters the mix.
 
-    ``docs`` has doc_id, source and text.  Returns per row: row (its number in this result),
+    ``docs`` has doc_id, source and text.  Returns per row: row (a key of its own),
     doc_id, source, size (words), source_size, target and copies.  Null texts have no words,
-    a null source is a source, and documents without words are taken once.
+    a null source is a source, and documents without words are taken once.  Rows that repeat a
+    doc_id are documents of their own.  Draws depend on doc_id, source, size and the number among
+    such repeats alone, so the same rows give the same copies however they are split.  An empty
+    table gives an empty mix.
     """
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
-                              word_count("text").alias("size")), "document-sizes")
+    sized = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    repeats = sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("times"))
+    numbered = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
+    rows = staged(numbered.select(F.struct(*sized.columns, "repeat").alias("row"), *sized.columns), "document-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights)
     ratio = F.least(F.lit(float(MOST_COPIES)), F.try_divide("target", "source_size"))
@@ -141,6 +146,11 @@ def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their weights."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    row = F.struct("doc_id", "source", word_count("text").alias("size"))
+    copies = mix(docs).groupBy(F.struct("doc_id", "source", "size").alias("_row")).agg(
+        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+    # Rows that repeat an id share its copies as evenly as whole copies allow.
+    number = F.row_number().over(Window.partitionBy("_row").orderBy(F.xxhash64("text")))
+    own = F.floor(F.col("_copies") / F.col("_rows")) + (F.col("_number") <= F.col("_copies") % F.col("_rows")).cast("int")
+    return (docs.withColumn("_row", row).withColumn("_number", number).join(copies, "_row")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), own.cast("int")))).select(*docs.columns))

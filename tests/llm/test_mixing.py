@@ -53,13 +53,21 @@ def test_sources_come_near_their_targets(spark):
         largest = max(r.size for r in own)
         assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= largest
         assert sum(r.size for r in own) == own[0].source_size
-    again = {r.doc_id: r.copies for r in mix(docs.repartition(3)).collect()}
-    assert sum(again.values()) > 0
 
 
-def test_reruns_agree(spark):
+def test_reruns_agree_however_rows_are_split(spark):
     docs = _docs(spark, 500)
-    assert sorted(map(tuple, mix(docs).collect())) == sorted(map(tuple, mix(docs).collect()))
+    docs = docs.unionByName(docs.where("doc_id % 7 = 0"))
+    first, *others = [sorted(((r.doc_id, r.size, r.copies) for r in mix(docs.repartition(n)).collect())) for n in (1, 3, 7)]
+    assert others == [first, first]
+
+
+def test_repeated_rows_share_their_copies(spark):
+    docs = _docs(spark, 200)
+    docs = docs.unionByName(docs).unionByName(docs.where("doc_id < 20"))
+    wanted = {r.doc_id: r.n for r in mix(docs).groupBy("doc_id").agg({"copies": "sum"}).toDF("doc_id", "n").collect()}
+    found = {r.doc_id: r["count"] for r in repeat_to_weights(spark, docs, "").groupBy("doc_id").count().collect()}
+    assert found == {i: n for i, n in wanted.items() if n}
 
 
 def test_documents_are_repeated(spark):
