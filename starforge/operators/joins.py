@@ -82,8 +82,8 @@ def join_full_outer(left: DataFrame, right: DataFrame, key: str | Sequence[str])
 
 
 def reconcile_shards(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Chained full outer joins of shards on shared keys."""
-    return reduce(lambda a, b: a.join(b, list(keys), "full"), frames)
+    """Chained full outer joins of shards on shared keys, NULL matching NULL."""
+    return reduce(lambda a, b: null_safe_join(a, b, keys, "full"), frames)
 
 
 def keep_referenced(dim: DataFrame, refs: DataFrame, key: str, ref_key: str | None = None) -> DataFrame:

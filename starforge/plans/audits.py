@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import functions as X
-from starforge.operators import broadcast_if_small, dedup_counts, key_uniqueness
+from starforge.operators import broadcast_if_small, dedup_counts, flag_duplicate_groups, key_uniqueness
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -216,3 +216,22 @@ def validate_feed_formats(feeds: Mapping[str, DataFrame]) -> DataFrame:
     keys = ["table_name", "column_name", "rule"]
     return (F.broadcast(rules).join(bad, keys, "left")
             .select(*keys, F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows")))
+
+
+def shared_ids_review(feeds: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Rows of the directory feeds whose id occurs more than once in their feed.
+
+    ``feeds`` maps a feed name to (rows with idx, id column, name column).  group_rows and
+    group_names tell how many rows and how many different names share the id, names compared
+    without case and extra white space: one name means repeated deliveries, several mean an id
+    given to different entities.
+    """
+    rows = _union([
+        df.select(F.lit(table).alias("table_name"), "idx", F.col(key).alias("shared_id"), F.col(name).alias("name"))
+        for table, (df, key, name) in feeds.items()])
+    keys = ["table_name", "shared_id"]
+    shared = flag_duplicate_groups(rows, keys).where("in_duplicate_group").drop("in_duplicate_group")
+    plain = F.lower(F.trim(F.regexp_replace("name", r"\s+", " ")))
+    groups = shared.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows"),
+                                       F.count_distinct(F.struct(plain)).alias("group_names"))
+    return shared.join(groups, keys).select("table_name", "idx", "shared_id", "name", "group_rows", "group_names")

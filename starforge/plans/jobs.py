@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import functions as X
-from starforge.plans import audits, dimensions, orders, reports, users
+from starforge.plans import audits, buyers, dimensions, orders, reports, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES
+from starforge.session import scratch_folder
 from starforge.sources.feeds import FeedSet
 
 
@@ -364,3 +365,32 @@ def user_type_product_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders per number of distinct clean lines."""
     return reports.basket_size_distribution(Warehouse(spark, feed_dir).order_lines_clean)
+
+
+def recovered_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines without a catalog product, with the one probably meant."""
+    w = Warehouse(spark, feed_dir)
+    return orders.recovered_order_lines(w.feeds["line_feed"], w.product_dimension)
+
+
+def last_campaign_before_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The campaign that each order's user availed last before it."""
+    w = Warehouse(spark, feed_dir)
+    return buyers.last_campaign_before_order(w.order_headers_clean, w.order_campaign_links)
+
+
+def active_buyers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct buyers per day, week and month, from a stored summary of each day."""
+    daily = buyers.store_daily_buyers(Warehouse(spark, feed_dir).order_headers_clean, scratch_folder(spark, "daily-buyers"))
+    return buyers.active_buyers(daily)
+
+
+def shared_ids_review(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Directory rows whose id occurs more than once in their feed."""
+    f = FeedSet(spark, feed_dir)
+    merchants = f["merchants"].withColumn("merchant_id", X.pad_id("merchant_id"))
+    return audits.shared_ids_review({
+        "campaigns": (f["campaigns"], "campaign_id", "campaign_name"),
+        "products": (f["products"], "product_id", "product_name"),
+        "merchants": (merchants, "merchant_id", "name"), "staff": (f["staff"], "staff_id", "name"),
+        **{name: (f[name], "user_id", "name") for name in ("user_profiles", "user_cards", "user_jobs")}})

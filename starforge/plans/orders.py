@@ -6,12 +6,15 @@ remaining sides are shuffled once each and the joined result keeps its partition
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge import functions as X
 from starforge.lookups import NO_CAMPAIGN_ID
-from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name, name_map
+from starforge.operators import broadcast_if_small, join_left_default, lookup_by_name, name_map, reconcile_shards
+from starforge.operators.similar import closest_names
 from starforge.operators.skew import salted_join, salted_left_join
 
 LINE_COLUMNS = ["ORDER_ID", "PRODUCT_NAME", "QUANTITY", "PRODUCT_ID", "PRODUCT_PRICE"]
@@ -50,6 +53,25 @@ def unmatched_order_lines(lines: DataFrame, product_dim: DataFrame) -> DataFrame
             .select("order_id", "product_name", "product_id", "price", "quantity"))
 
 
+def recovered_order_lines(lines: DataFrame, product_dim: DataFrame, most_edits: int = 2) -> DataFrame:
+    """The lines whose product name matches no dimension name, with the product that is
+    probably meant: the only one at the least distance, within ``most_edits`` characters.
+
+    edits and candidates tell that distance and how many products lie there; ties are not
+    guessed.  Different names are compared once, however many lines carry them.
+    """
+    catalog = product_dim.select("PRODUCT_NAME", "PRODUCT_ID", "PRODUCT_PRICE")
+    unknown = broadcast_if_small(name_map(lines, catalog.select("PRODUCT_NAME"), how="left_anti")
+                                 .select("_raw", F.col("PRODUCT_NAME").alias("_title")))
+    found = closest_names(unknown, catalog, "_title", "PRODUCT_NAME", most_edits).join(catalog, "PRODUCT_NAME", "left")
+    meant = broadcast_if_small(unknown.join(found, "_title", "left").select(
+        "_raw", "edits", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.col("PRODUCT_NAME").alias("catalog_name"),
+        F.col("PRODUCT_ID").alias("catalog_id"), F.col("PRODUCT_PRICE").alias("catalog_price")))
+    return (lines.join(meant, lines["product_name"] == F.col("_raw"))
+            .select("order_id", F.col("_raw").alias("line_name"), "quantity", "edits", "candidates",
+                    "catalog_name", "catalog_id", "catalog_price"))
+
+
 def order_headers_clean(headers: DataFrame) -> DataFrame:
     """Header rows with parsed transaction dates; repeated rows stay."""
     return headers.select(F.col("order_id").alias("ORDER_ID"),
@@ -79,6 +101,19 @@ def order_assignments(order_merchants: DataFrame) -> DataFrame:
     return distinct.select("order_id", X.pad_id("merchant_id").alias("merchant_id"), "staff_id")
 
 
+def reconcile_assignments(shards: Sequence[DataFrame]) -> DataFrame:
+    """What each shard of assignments delivered: per order, merchant and staff member the rows in
+    shard 1, 2, ... (``rows_1``, ...), 0 where a shard lacks the combination.
+
+    Repeats within a shard are dropped before merchant ids get their lost zero back, so a shard
+    that holds both spellings counts 2.
+    """
+    keys = ["order_id", "merchant_id", "staff_id"]
+    counted = [order_assignments(shard).groupBy(*keys).agg(F.count(F.lit(1)).alias(f"rows_{number}"))
+               for number, shard in enumerate(shards, 1)]
+    return reconcile_shards(counted, keys).fillna(0, [f"rows_{number}" for number in range(1, len(shards) + 1)])
+
+
 def order_flags(links: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (order, campaign-use flag) for every order with clean lines: the line
     orders left-joined with their links; availed 1 is Yes, 0, NULL or no link No,
