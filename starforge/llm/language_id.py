@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.staging import corpus_table, slices, staged
@@ -138,11 +138,13 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _fit_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` documents of each language, chosen by a hash of the text, with ``late``
-    marking the fifth that calibrates."""
+    """About ``rows`` different texts of each language, and never more than twice as many, chosen
+    by a hash of the text, with ``late`` marking the fifth that calibrates."""
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return (labelled.join(F.broadcast(sizes), "lang").where(draw < F.lit(rows) / F.col("rows"))
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(draw < F.lit(rows) / F.col("rows")).select("text", "lang").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    return (drawn.withColumn("place", place).where(F.col("place") <= 2 * rows)
             .select("text", "lang", (F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(5)) == 0).alias("late")))
 
 
@@ -216,8 +218,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters and texts that fit no
-    learnt language go."""
+    learnt language go.  Where no document has a language to learn from, all stay."""
     model = train_language_model(docs.where(~held_out()))
-    found = predict_languages(docs.select("text", *[c for c in docs.columns if c != "text"]), model)
+    if not model.languages:
+        return docs
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = predict_languages(docs.withColumnsRenamed(own), model)
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= ACCEPT_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).drop("lang_pred", "score").withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)

@@ -31,7 +31,11 @@ END_OF_TEXT = 0
 #: Partners tried per length when patterns of three and four lengths are enumerated.
 PARTNERS = 8
 SWEEPS = 6
-_MEMO_WORDS = 1_000_000
+#: Bytes of words and ids that a worker remembers, and the longest word among them.
+_MEMO_BYTES = 100_000_000
+_MEMO_LENGTH = 64
+#: What Python needs for an entry besides its characters and ids.
+_ENTRY_BYTES = 190
 _MARK = re.compile(r"[.,](?<=[^\W\d_][.,])(?=[ \n])")
 
 
@@ -49,14 +53,21 @@ class WordTokenizer:
     def __init__(self, data: str):
         self.tokenizer = Tokenizer.from_str(data)
         self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.memo) > _MEMO_WORDS:
-            self.memo = {}
+        if self.memo_bytes > _MEMO_BYTES:
+            self.memo, self.memo_bytes = {}, 0
         split = [_same_tokens(t).replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*split).difference(self.memo)))
+        new = list(set().union(*split).difference(self.memo))
+        self._learn(new)
         for words in split:
             yield b"".join(map(self.memo.__getitem__, words))
+        for word in new:
+            if len(word) > _MEMO_LENGTH:
+                del self.memo[word]
+            else:
+                self.memo_bytes += _ENTRY_BYTES + 5 * len(word)
 
     def _learn(self, words: list[str]) -> None:
         if not words:

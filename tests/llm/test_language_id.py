@@ -46,6 +46,16 @@ def test_the_filter_keeps_clean_documents(spark, test_data_dir):
     assert 10**9 not in ids and len(ids) >= 0.99 * docs.count()
 
 
+def test_the_filter_keeps_everything_without_labels_and_columns_of_its_names(spark):
+    rows = [(i, text, lang, 7, "mine") for i, (text, lang) in enumerate(
+        [("der die das und", "de"), ("the and of with", "en")] * 30 + [("123 456", None)])]
+    schema = "doc_id long, text string, lang string, score int, lang_pred string"
+    docs = spark.createDataFrame(rows, schema)
+    kept = keep_identified(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(60)) and {(r.score, r.lang_pred) for r in kept} == {(7, "mine")}
+    assert keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == len(rows)
+
+
 def test_temperature_softens_overconfident_scores():
     scores = np.array([[9.0, 0.0], [9.0, 0.0], [9.0, 0.0], [9.0, 0.0]])
     assert fit_temperature(scores, np.array([0, 0, 0, 1])) > 5

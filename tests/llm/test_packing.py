@@ -7,7 +7,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from starforge.llm.packing import pack, pack_rest, packed_documents, plan_packing, sequences, token_pieces, tokenizer_path
+from starforge.llm.packing import (WordTokenizer, pack, pack_rest, packed_documents, plan_packing, sequences, token_pieces,
+                                   tokenizer_path)
 from starforge.llm.staging import staged
 
 SCHEMA = "doc_id long, text string, length string, rank int"
@@ -85,3 +86,10 @@ def test_best_fit_uses_every_length_once():
         for n in held:
             used[n] = used.get(n, 0) + times
     assert used == {3: 10, 5: 7, 1: 100}
+
+
+def test_long_words_are_not_remembered():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    first, again = (list(tokenizer.encode_all(["short " + "longword" * 500, "short"])) for _ in range(2))
+    assert first == again and list(tokenizer.memo) == ["short"] and tokenizer.memo_bytes > 0
