@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import functions as X
-from starforge.plans import audits, buyers, dimensions, orders, reports, users
+from starforge.plans import audits, buyers, dimensions, linkage, orders, reports, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES
 from starforge.session import scratch_folder
@@ -394,3 +394,9 @@ def shared_ids_review(spark: SparkSession, feed_dir: str) -> DataFrame:
         "products": (f["products"], "product_id", "product_name"),
         "merchants": (merchants, "merchant_id", "name"), "staff": (f["staff"], "staff_id", "name"),
         **{name: (f[name], "user_id", "name") for name in ("user_profiles", "user_cards", "user_jobs")}})
+
+
+def link_user_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows of the profile, card and job feeds that are probably the same person."""
+    f = FeedSet(spark, feed_dir)
+    return linkage.link_user_feeds({name: f[name] for name in ("user_profiles", "user_cards", "user_jobs")})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.plans.warehouse import Warehouse
 from starforge.session import scratch_folder
 from starforge.sources.feeds import FeedSet
+from starforge.streaming import conversions as C
 from starforge.streaming import headers as H
 from starforge.streaming import orders as O
 from starforge.streaming.common import stage_once
@@ -65,3 +66,11 @@ def order_dimension_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
                              f"{root}/out", f"{root}/checkpoint", w.order_delays_clean,
                              w.order_campaign_links, w.order_lines_clean)
     return O.order_dimension_result(spark, f"{root}/out")
+
+
+def campaign_conversions_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Campaign links with the headers loaded within a day after them, or without."""
+    root = scratch_folder(spark, "conversions-stream")
+    links, headers = (feed_stream_source(feed_dir, name) for name in ("campaign_links", "order_headers"))
+    C.stream_conversions(spark, links, headers, f"{root}/out", f"{root}/checkpoint")
+    return C.conversions_result(spark, links, f"{root}/out")
