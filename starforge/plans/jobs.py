@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import functions as X
-from starforge.plans import audits, buyers, dimensions, linkage, orders, reports, users
+from starforge.plans import audits, buyers, dimensions, linkage, merchants, orders, reports, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES
 from starforge.session import scratch_folder
@@ -400,3 +400,16 @@ def link_user_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows of the profile, card and job feeds that are probably the same person."""
     f = FeedSet(spark, feed_dir)
     return linkage.link_user_feeds({name: f[name] for name in ("user_profiles", "user_cards", "user_jobs")})
+
+
+def delivered_share_by_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of each merchant's orders delivered within so many days."""
+    w = Warehouse(spark, feed_dir)
+    return merchants.delivered_share_by_day(reports.order_travel(w.order_headers_clean, w.feeds["order_delays"]),
+                                            w.order_assignments)
+
+
+def merchant_sales_breaks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stretches of days with a steady sales level, per merchant."""
+    w = Warehouse(spark, feed_dir)
+    return merchants.merchant_sales_breaks(w.order_headers_clean, w.order_assignments)

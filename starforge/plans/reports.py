@@ -248,21 +248,26 @@ def user_cohort_retention(headers: DataFrame) -> DataFrame:
             .withColumn("share", F.col("active_users") / F.col("cohort_users")))
 
 
-def orders_in_transit(headers: DataFrame, delays: DataFrame) -> DataFrame:
-    """Per calendar day: orders placed, orders arriving, and orders under way.
-
-    An order is placed on its earliest transaction day and arrives on the latest estimated
-    day plus its largest delay.  Orders are reduced to events per day before they are summed
-    over the calendar, which has one row per day.
-    """
+def order_travel(headers: DataFrame, delays: DataFrame) -> DataFrame:
+    """ORDER_ID, placed and arrived: an order is placed on its earliest transaction day and
+    arrives on the latest estimated day plus its largest delay."""
     day = F.to_date("TRANSACTION_DATE")
     estimate = F.regexp_extract("ESTIMATED_ARRIVAL", r"^([0-9]+) *days?", 1).try_cast("int")
     dated = headers.select("ORDER_ID", day.alias("day"), F.date_add(day, estimate).alias("due")).where(
         "day is not null and due is not null")
     late = delays.groupBy("order_id").agg(F.max("delay_in_days").cast("int").alias("late"))
-    orders = (dated.groupBy("ORDER_ID").agg(F.min("day").alias("placed"), F.max("due").alias("due"))
-              .join(late, "ORDER_ID", "left")
-              .select("placed", F.date_add("due", F.coalesce("late", F.lit(0))).alias("arrived")))
+    return (dated.groupBy("ORDER_ID").agg(F.min("day").alias("placed"), F.max("due").alias("due"))
+            .join(late, "ORDER_ID", "left")
+            .select("ORDER_ID", "placed", F.date_add("due", F.coalesce("late", F.lit(0))).alias("arrived")))
+
+
+def orders_in_transit(headers: DataFrame, delays: DataFrame) -> DataFrame:
+    """Per calendar day: orders placed, orders arriving, and orders under way.
+
+    Orders are reduced to events per day before they are summed over the calendar, which has
+    one row per day.
+    """
+    orders = order_travel(headers, delays)
     under_way = (F.col("arrived") > F.col("placed")).cast("int")
     one, none = F.lit(1), F.lit(0)
     events = (orders.select(F.inline(F.array(
