@@ -13,9 +13,10 @@ tasks by their hash) and only where it can matter:
    share costs nothing unless it makes up most of a document.
 3. *Product.*  Equal sets are one row.  Each column first meets its most central document
    only (a number of products linear in the entries), which joins large groups of near
-   copies.  Then the columns meet all pairs of documents that are still in different
-   components.  A pair is discarded in a column after which too few n-grams remain for the
-   overlap that its sizes ask for, and the rest get their exact overlap.
+   copies.  Then the columns meet the pairs of documents that are still in different
+   components.  Documents of one component, size and place in a column form a cell, and only
+   cells after which enough n-grams remain for the overlap that their sizes ask for are
+   multiplied out.  The pairs found get their exact overlap.
 
 No pair in different components is left out, so components are exact.
 """
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
-from starforge.llm.staging import broadcast_ids, corpus_table, slices, staged
+from starforge.llm.staging import BROADCAST_ROWS, broadcast_ids, corpus_table, slices, staged
 
 WORDS = 5
 PERCENT = 75
@@ -174,12 +175,19 @@ def _fitting(percent: int):
     return (F.least("n", "m") * 100) >= (F.greatest("n", "m") * percent)
 
 
+def _sets_of(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """The rows that ``pairs`` name on one side; all rows when the names are too many to send."""
+    named = staged(pairs.select(F.col(side).alias("row")).distinct(), "paired-rows")
+    return rows.join(F.broadcast(named), "row", "left_semi") if named.count() <= BROADCAST_ROWS else rows
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs`` (a, b) those whose exact overlap reaches the threshold."""
-    left = rows.select(F.col("row").alias("a"), F.col("n").alias("na"), F.col("grams").alias("ga"))
-    right = rows.select(F.col("row").alias("b"), F.col("n").alias("nb"), F.col("grams").alias("gb"))
+    pairs = staged(pairs.select("a", "b"), "row-pairs")
+    left = _sets_of(rows, pairs, "a").select(F.col("row").alias("a"), F.col("n").alias("na"), F.col("grams").alias("ga"))
+    right = _sets_of(rows, pairs, "b").select(F.col("row").alias("b"), F.col("n").alias("nb"), F.col("grams").alias("gb"))
     overlap = F.size(F.array_intersect("ga", "gb"))
-    return (pairs.select("a", "b").join(right, "b").join(left, "a")
+    return (pairs.join(right, "b").join(left, "a")
             .withColumn("overlap", overlap)
             .where(F.col("overlap") * 100 >= (F.col("na") + F.col("nb") - F.col("overlap")) * percent)
             .select("a", "b"))
@@ -205,25 +213,41 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(spread.where("lo < hi").select("gram"), "gram")
 
 
-def _open_pairs(entries: DataFrame) -> float:
-    """How many pairs of rows in different components the columns hold."""
-    per = entries.groupBy("gram", "component").agg(F.count(F.lit(1)).cast("double").alias("k"))
-    column = per.groupBy("gram").agg(F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("own"))
-    return column.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2)).first()[0] or 0.0
+_CELL = ["gram", "component", "n", "place"]
+_OTHER_CELL = ["gram", "component_b", "m", "place_b"]
 
 
-def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that can still reach the overlap their sizes ask for.
+def _fitting_cells(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of cells of a column whose rows can reach the overlap that their sizes ask for, with
+    the number of ``pairs`` of rows they stand for.  A cell holds the rows of a component that have
+    the same size and place, so rows that cannot link never meet, however many share an n-gram.
 
     The rarest n-gram two rows share is followed by all others they share, so it stands early
-    enough in both; columns where it would stand too late do not name the pair.
+    enough in both; where it would stand too late, the column does not name the pair.
     """
-    a = entries.select("gram", F.col("row").alias("a"), "n", "place", F.col("component").alias("ca"))
-    b = entries.select("gram", F.col("row").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"),
-                       F.col("component").alias("cb"))
+    cells = entries.groupBy(*_CELL).agg(F.count(F.lit(1)).cast("double").alias("k"))
+    other = cells.toDF(*_OTHER_CELL, "k_b")
     most = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("place_b"))
     enough = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    return a.join(b, "gram").where((F.col("ca") < F.col("cb")) & enough).select("a", "b").distinct()
+    return (cells.join(other, "gram").where((F.col("component") < F.col("component_b")) & enough)
+            .select(*_CELL, *_OTHER_CELL[1:], (F.col("k") * F.col("k_b")).alias("pairs")))
+
+
+def _open_columns(entries: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, float]:
+    """The entries that can still link two components, their pairs of cells, and how many pairs of
+    rows these stand for."""
+    spread = staged(_open_entries(entries, labels), "open-columns")
+    cells = staged(_fitting_cells(spread, percent), "fitting-cells")
+    used = cells.select(*_CELL).union(cells.select(*_OTHER_CELL)).distinct()
+    return (staged(spread.join(used, _CELL, "left_semi").select(*spread.columns), "open-columns"), cells,
+            cells.agg(F.sum("pairs")).first()[0] or 0.0)
+
+
+def _all_pairs(entries: DataFrame, cells: DataFrame) -> DataFrame:
+    """All pairs of rows that the pairs of cells stand for."""
+    a = entries.select(*_CELL, F.col("row").alias("a"))
+    b = entries.select(*_CELL, F.col("row").alias("b")).toDF(*_OTHER_CELL, "b")
+    return a.join(cells, _CELL).join(b, _OTHER_CELL).select("a", "b").distinct()
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -245,19 +269,17 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     entries = staged(_columns(rows, percent), "join-columns")
     links = staged(_linked(_central_pairs(entries, percent, 0), rows, percent), "near-links")
     labels = connected_components(links)
-    rest = staged(_open_entries(entries, labels), "open-columns")
+    rest, cells, pairs = _open_columns(entries, labels, percent)
     salt = 0
-    while (pairs := _open_pairs(rest)) > PAIRS_PER_ENTRY * rest.count():
-        salt += 1
+    while pairs > PAIRS_PER_ENTRY * rest.count():
+        salt, before = salt + 1, pairs
         more = staged(_linked(_central_pairs(rest, percent, salt), rows, percent), "near-links")
         links = links.unionByName(more)
         labels = connected_components(links)
-        smaller = staged(_open_entries(entries, labels), "open-columns")
-        if _open_pairs(smaller) > 0.8 * pairs:
-            rest = smaller
+        rest, cells, pairs = _open_columns(rest.drop("component"), labels, percent)
+        if pairs > 0.8 * before:
             break
-        rest = smaller
-    last = staged(_linked(_all_pairs(rest, percent), rows, percent), "near-links")
+    last = staged(_linked(_all_pairs(rest, cells), rows, percent), "near-links")
     if not last.isEmpty():
         labels = connected_components(links.unionByName(last))
     return _components_of_documents(every, rows, labels)

@@ -73,6 +73,20 @@ def test_columns_are_multiplied_in_rounds_when_pairs_are_many(spark, monkeypatch
     assert _run(spark, rows) == _brute_force(rows)
 
 
+def test_texts_that_share_a_passage_below_the_threshold_form_no_pairs(spark, monkeypatch):
+    shared = " ".join(f"p{i}" for i in range(12))
+    rows = [(i, f"{shared} x{i} y{i}") for i in range(300)] + [(900, f"{shared} x7 z"), (901, f"{shared} x7 y7 z")]
+    formed, linked = [], ngram_join._linked
+
+    def counted(pairs, *others):
+        formed.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    assert _run(spark, rows) == _brute_force(rows)
+    assert sum(formed) < 5 * len(rows)
+
+
 def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
