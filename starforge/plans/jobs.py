@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import functions as X
-from starforge.plans import audits, buyers, dimensions, linkage, merchants, orders, reports, users
+from starforge.plans import audits, buyers, dimensions, linkage, merchants, orders, reports, sequences, users
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import FEED_NAMES
 from starforge.session import scratch_folder
@@ -385,6 +385,12 @@ def active_buyers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return buyers.active_buyers(daily)
 
 
+def purchase_sequences(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The 1,000 sequences of products that most users buy over successive orders."""
+    w = Warehouse(spark, feed_dir)
+    return sequences.purchase_sequences(w.order_headers_clean, w.order_lines_clean)
+
+
 def shared_ids_review(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Directory rows whose id occurs more than once in their feed."""
     f = FeedSet(spark, feed_dir)
