@@ -35,12 +35,13 @@ def closest_names(names: DataFrame, catalog: DataFrame, name: str, catalog_name:
     distance), candidates (how many catalog names lie there) and ``catalog_name``, which is NULL
     unless there is exactly one.  Names without a catalog name in reach have no row.
     """
-    # A name has some hundred deletions, so even a small table of names is worth many tasks.
+    # A name has some hundred deletions, so even a small table of names is worth many tasks, and is
+    # far too large to broadcast, which Spark can't tell from the size of the names.
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = names.select(name).where(F.col(name).isNotNull()).distinct().repartition(tasks, name)
     right = catalog.select(catalog_name).where(F.col(catalog_name).isNotNull()).distinct().repartition(tasks, catalog_name)
     pairs = (left.withColumn("_rest", F.explode(deletions(name, most_edits)))
-             .join(right.withColumn("_rest", F.explode(deletions(catalog_name, most_edits))), "_rest")
+             .join(right.withColumn("_rest", F.explode(deletions(catalog_name, most_edits))).hint("merge"), "_rest")
              .select(name, catalog_name).distinct())
     near = (pairs.withColumn("edits", F.levenshtein(name, catalog_name, most_edits)).where("edits >= 0")
             .groupBy(name, "edits").agg(F.count(F.lit(1)).alias("candidates"), F.min(catalog_name).alias("_only")))

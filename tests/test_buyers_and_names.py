@@ -44,6 +44,15 @@ def test_closest_names(spark, most):
     assert {r.name: (r.edits, r.candidates, r.item) for r in found.collect()} == expected
 
 
+def test_deletions_are_not_broadcast(spark):
+    names = spark.createDataFrame([("organic lamp",), ("desk lmp",)], "name string")
+    catalog = spark.createDataFrame([("Organic Lamp",), ("desk lamp",)], "item string")
+    found = closest_names(names, catalog, "name", "item")
+    assert {(r.name, r.edits, r.item) for r in found.collect()} == {("organic lamp", 2, "Organic Lamp"), ("desk lmp", 1, "desk lamp")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_rest" in plan and "BroadcastHashJoin [_rest" not in plan
+
+
 def test_last_value_before(spark):
     draw = random.Random(4)
     start = dt.datetime(2024, 1, 1)
