@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import ntz_micros
 from starforge.operators.joins import broadcast_if_small as written
 from starforge.plans.buyers import buying_times
 
+#: Purchases whose users are counted together in one task, about.
+GROUP_PURCHASES = 200_000
+
 
 def purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (user, product, time) of the orders that have a user and a time."""
@@ -44,14 +51,58 @@ def _common_products(spans: DataFrame, top: int) -> DataFrame:
     return spans.join(buyers.where(F.col("buyers") >= least), "product", "left_semi")
 
 
-def _grown(prefixes: DataFrame, following: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each user's sequences (products, user, end) made one product longer; ``end`` is the earliest
-    time at which the user can have completed the sequence."""
-    steps = following.select(F.col("products")[0].alias("_last"), F.col("products")[1].alias("product"))
-    open_ = (prefixes.join(F.broadcast(steps), F.element_at("products", -1) == F.col("_last"))
-             .where(~F.array_contains("products", F.col("product"))))
-    return (open_.join(bought, ["user", "product"]).where("time > end")
-            .groupBy(F.concat("products", F.array("product")).alias("products"), "user").agg(F.min("time").alias("end")))
+def _one_longer(common: set[tuple[str, ...]], length: int) -> list[tuple[str, ...]]:
+    """Sequences of ``length`` + 1 different products that are in ``common`` whichever one is left out."""
+    following = defaultdict(list)
+    for sequence in common:
+        if len(sequence) == length:
+            following[sequence[:-1]].append(sequence[-1])
+    grown = ((*s, product) for s in common if len(s) == length for product in following[s[1:]] if product not in s)
+    return sorted(g for g in grown if all(g[:i] + g[i + 1:] in common for i in range(length)))
+
+
+def _followers(bought: DataFrame, sequences: list[tuple[str, ...]]) -> DataFrame:
+    """Users per sequence.  Users are dealt over groups, and each group walks through all sequences,
+    so that nothing is stored or shuffled per user and sequence."""
+    number = {product: i for i, product in enumerate(sorted(set().union(*sequences)))}
+    tree: dict = {}
+    for place, sequence in enumerate(sequences):
+        node = tree
+        for product in sequence[:-1]:
+            node = node.setdefault(number[product], {})
+        node[number[sequence[-1]]] = place
+
+    def count(group: pa.Table) -> pa.Table:
+        user = group["user"].combine_chunks().dictionary_encode()
+        times, time = np.unique(group["time"].to_numpy(), return_inverse=True)
+        room = len(times) + 1
+        # One number per purchase, ordered by user, product and time.
+        keys = np.sort((user.indices.to_numpy().astype(np.int64) * len(number) + group["product"].to_numpy()) * room + time)
+        users = np.zeros(len(sequences), np.int64)
+
+        def follow(node: dict, buyers: np.ndarray, since: np.ndarray) -> None:
+            for product, below in node.items():
+                first = (buyers * len(number) + product) * room
+                found = keys[np.minimum(np.searchsorted(keys, first + since), len(keys) - 1)] - first
+                bought_it = (found >= since) & (found < room)
+                if isinstance(below, dict):
+                    follow(below, buyers[bought_it], found[bought_it] + 1)
+                else:
+                    users[below] = bought_it.sum()
+
+        everyone = np.arange(len(user.dictionary), dtype=np.int64)
+        follow(tree, everyone, np.zeros_like(everyone))
+        return pa.table({"place": np.flatnonzero(users), "users": users[users > 0]})
+
+    spark = bought.sparkSession
+    numbers = spark.createDataFrame(list(number.items()), "name string, number long")
+    places = spark.createDataFrame([(i, list(s)) for i, s in enumerate(sequences)], "place long, products array<string>")
+    own = bought.join(F.broadcast(numbers), F.col("product") == F.col("name")).select(
+        "user", F.col("number").alias("product"), ntz_micros("time").alias("time"))
+    groups = own.count() // GROUP_PURCHASES + 1
+    counted = (own.groupBy(F.pmod(F.xxhash64("user"), F.lit(groups)).alias("group")).applyInArrow(count, "place long, users long")
+               .groupBy("place").agg(F.sum("users").alias("users")))
+    return counted.join(F.broadcast(places), "place").select("products", "users")
 
 
 def purchase_sequences(headers: DataFrame, lines: DataFrame, top: int = 1000) -> DataFrame:
@@ -62,20 +113,16 @@ def purchase_sequences(headers: DataFrame, lines: DataFrame, top: int = 1000) ->
     time than the one before.  At equal numbers shorter sequences come first, then the smaller first
     differing product.  Repeated rows change nothing; without purchases the result is empty.
 
-    Sequences grow by one product at a time from the prefixes that more users follow than the last
-    of the best ``top`` so far.  No longer sequence has more users than its parts, so none is
-    missed, and fewer than ``top`` prefixes are ever extended, however many orders there are.
+    Sequences grow by one product at a time from those that more users follow than the last of the
+    best ``top`` so far.  No longer sequence has more users than its parts, so none is missed, and
+    fewer than ``top`` sequences are ever extended, however many orders there are.
     """
     bought = written(purchases(headers, lines))
     spans = written(bought.groupBy("user", "product").agg(F.min("time").alias("first"), F.max("time").alias("last")))
     best, least = _most_followed(_pairs(_common_products(spans, top)), top)
-    following = best.where(F.col("users") > least)
-    singles = spans.select(F.array("product").alias("products"), "user", F.col("first").alias("end"))
-    grown, length = written(_grown(singles, following, bought)), 2
-    while not (prefixes := best.where((F.size("products") == length) & (F.col("users") > least))).isEmpty():
-        grown = written(_grown(grown.join(F.broadcast(prefixes), "products", "left_semi"), following, bought))
-        counted = grown.groupBy("products").agg(F.count(F.lit(1)).alias("users"))
-        best, least = _most_followed(best.unionByName(counted), top)
+    length = 2
+    while longer := _one_longer({tuple(r.products) for r in best.where(F.col("users") > least).collect()}, length):
+        best, least = _most_followed(best.unionByName(_followers(bought, longer)), top)
         length += 1
     everyone = spans.select("user").distinct().count()
     return best.select("products", "users", (F.col("users") / F.lit(everyone)).alias("share"))

@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from starforge.plans import sequences
 from starforge.plans.sequences import purchase_sequences
 
 HEADERS = "ORDER_ID string, USER_ID string, TRANSACTION_DATE timestamp_ntz"
@@ -55,3 +56,19 @@ def test_sequences_match_counting_all(spark, top):
 
 def test_no_purchases(spark):
     assert purchase_sequences(spark.createDataFrame([], HEADERS), spark.createDataFrame([], LINES)).collect() == []
+
+
+def test_nothing_is_written_per_user_and_sequence(spark, monkeypatch):
+    rows = []
+
+    def counted(df, write=sequences.written):
+        rows.append((out := write(df)).count())
+        return out
+
+    monkeypatch.setattr(sequences, "written", counted)
+    start = dt.datetime(2023, 5, 1)
+    headers = [(f"o{u}-{i}", f"u{u}", start + dt.timedelta(days=i)) for u in range(50) for i in range(12)]
+    lines = [(order, f"p{order.split('-')[1]}", 1) for order, _, _ in headers]
+    found = purchase_sequences(spark.createDataFrame(headers, HEADERS), spark.createDataFrame(lines, LINES), 300).collect()
+    assert len(found) == 300 and {r.users for r in found} == {50} and max(len(r.products) for r in found) == 4
+    assert max(rows) <= len(headers)
