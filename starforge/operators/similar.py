@@ -36,10 +36,11 @@ def closest_names(names: DataFrame, catalog: DataFrame, name: str, catalog_name:
     unless there is exactly one.  Names without a catalog name in reach have no row.
     """
     # A name has some hundred deletions, so even a small table of names is worth many tasks, and is
-    # far too large to broadcast, which Spark can't tell from the size of the names.
+    # far too large to broadcast, which Spark can't tell from the size of the names.  Dealt by the
+    # name itself, they would stay in the few tasks of the distinct.
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = names.select(name).where(F.col(name).isNotNull()).distinct().repartition(tasks, name)
-    right = catalog.select(catalog_name).where(F.col(catalog_name).isNotNull()).distinct().repartition(tasks, catalog_name)
+    left = names.select(name).where(F.col(name).isNotNull()).distinct().repartition(tasks, F.xxhash64(name))
+    right = catalog.select(catalog_name).where(F.col(catalog_name).isNotNull()).distinct().repartition(tasks, F.xxhash64(catalog_name))
     pairs = (left.withColumn("_rest", F.explode(deletions(name, most_edits)))
              .join(right.withColumn("_rest", F.explode(deletions(catalog_name, most_edits))).hint("merge"), "_rest")
              .select(name, catalog_name).distinct())
