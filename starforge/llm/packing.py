@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -36,6 +37,7 @@ _MEMO_BYTES = 100_000_000
 _MEMO_LENGTH = 64
 #: What Python needs for an entry besides its characters and ids.
 _ENTRY_BYTES = 190
+_LETTERS = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
 _MARK = re.compile(r"[.,](?<=[^\W\d_][.,])(?=[ \n])")
 
 
@@ -43,43 +45,63 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _Memo(dict):
+    """Token ids of words; a word that is missing is looked up with ``learn``."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        return self.learn(word)
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembering words already seen.
 
     The vocabulary's merges never cross white space, so a text's ids are its words' ids one
-    after another.  New words are encoded as one text, and the offsets tell their ids apart.
+    after another.  Letters are also never merged with what follows them.  Latin ones go straight
+    to the vocabulary's model, and anything else takes the whole tokenizer.  When half of the memory
+    is full, the words learned become the older ones, of which only those seen again are kept.
     """
 
     def __init__(self, data: str):
         self.tokenizer = Tokenizer.from_str(data)
-        self.memo: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = str.maketrans({c: self._as_merged(c) for c in map(chr, range(256)) if c.isalpha()})
+        self.memo = _Memo(self._learn)
+        self.older: dict[str, bytes] = {}
         self.memo_bytes = 0
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        if self.memo_bytes > _MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        split = [_same_tokens(t).replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.memo))
-        self._learn(new)
-        for words in split:
-            yield b"".join(map(self.memo.__getitem__, words))
-        for word in new:
-            if len(word) > _MEMO_LENGTH:
-                del self.memo[word]
-            else:
-                self.memo_bytes += _ENTRY_BYTES + 5 * len(word)
-
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        ends = np.searchsorted(places, starts).tolist()
-        data = ids.tobytes()
-        for word, first, last in zip(words, ends, ends[1:], strict=False):
-            self.memo[word] = data[4 * first:4 * last]
+        for text in texts:
+            yield b"".join(map(self.memo.__getitem__, _same_tokens(text).replace("\n", " ").split(" ")))
+
+    def _as_merged(self, letter: str) -> str:
+        """The letter as the vocabulary spells it: normalised, a character for each of its bytes."""
+        normal = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    def _learn(self, word: str) -> bytes:
+        data = self.older.get(word)
+        if data is None:
+            data = self._ids(word)
+        if len(word) <= _MEMO_LENGTH:
+            if self.memo_bytes > _MEMO_BYTES // 2:
+                self.older, self.memo, self.memo_bytes = self.memo, _Memo(self._learn), 0
+            self.memo[word] = data
+            self.memo_bytes += _ENTRY_BYTES + 5 * len(word)
+        return data
+
+    def _ids(self, word: str) -> bytes:
+        start = _LETTERS.match(word)
+        if start and max(word) <= "\xff":
+            if start.end() < len(word):
+                return self.memo[start[0]] + self.memo[word[start.end():]]
+            ids = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _same_tokens(text: str) -> str:

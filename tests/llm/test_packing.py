@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from starforge.llm import packing
 from starforge.llm.packing import (WordTokenizer, pack, pack_rest, packed_documents, plan_packing, sequences, token_pieces,
                                    tokenizer_path)
 from starforge.llm.staging import staged
@@ -93,3 +94,26 @@ def test_long_words_are_not_remembered():
         tokenizer = WordTokenizer(file.read())
     first, again = (list(tokenizer.encode_all(["short " + "longword" * 500, "short"])) for _ in range(2))
     assert first == again and list(tokenizer.memo) == ["short"] and tokenizer.memo_bytes > 0
+
+
+def _tokenizer():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        return WordTokenizer(file.read())
+
+
+def test_words_of_letters_go_straight_to_the_model():
+    texts = ["Straße und Öfen", "ÉTÉ plain Words", "ªº µ ÿ"]
+    expected = [_tokenizer().tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    tokenizer = _tokenizer()
+    tokenizer.tokenizer = None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode_all(texts)] == expected
+
+
+def test_remembered_words_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(packing, "_MEMO_BYTES", 20_000)
+    tokenizer = _tokenizer()
+    text = " ".join(f"{chr(97 + i % 26)}{'xyz'[i % 3]}{chr(97 + i // 26)}!? it's ΟΔΟΣ" for i in range(500))
+    ids, again = tokenizer.encode_all([text, text])
+    assert ids == again
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.memo) + len(tokenizer.older) <= 20_000 / 190 + 2
