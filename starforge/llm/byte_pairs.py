@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.staging import corpus_table, slices
+from starforge.llm.staging import corpus_table, kept, slices
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are cut into these pieces before merging; no token crosses them.
@@ -238,9 +237,7 @@ class Decoder:
         return left
 
 
-@lru_cache(maxsize=1)
 def _coders(data: str) -> tuple[Encoder, Decoder]:
-    """One pair per worker process, whose states later tasks find again."""
     ranks = read_ranks(data)
     return Encoder(ranks), Decoder(ranks)
 
@@ -252,8 +249,8 @@ def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _coders(vocabulary.value)
-        for batch in slices(batches, 256):
+        encoder, decoder = kept(_coders, vocabulary.value)
+        for batch in slices(batches, 256, keep=_coders):
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             texts = [decoder.feed(np.frombuffer(i, "<u4").tolist()) + decoder.finish() for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts)],

@@ -16,7 +16,6 @@ import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm.staging import corpus_table, slices, staged
+from starforge.llm.staging import corpus_table, kept, slices, staged
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -116,12 +115,6 @@ def _same_tokens(text: str) -> str:
     return _MARK.sub(r" \g<0>", text).lower()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(data: str) -> WordTokenizer:
-    """One tokenizer per worker process, whose words later tasks find again."""
-    return WordTokenizer(data)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """``docs`` (doc_id, text) as token pieces: doc_id, piece, start, length and ids
     (little-endian 32-bit), each document closed by the end-of-text id and cut only where it
@@ -131,8 +124,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary.value)
-        for batch in slices(batches, 256):
+        tokenizer = kept(WordTokenizer, vocabulary.value)
+        for batch in slices(batches, 256, keep=WordTokenizer):
             columns: list[list] = [[], [], [], [], []]
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode_all(texts), strict=True):

@@ -1,10 +1,13 @@
 """Staged tables leave nothing behind but their own files."""
 
+import gc
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from starforge.llm.staging import staged
+from starforge.llm.packing import WordTokenizer, token_pieces, tokenizer_path
+from starforge.llm.staging import BATCH_BYTES, slices, staged
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -22,3 +25,26 @@ def test_shuffle_files_go_when_a_table_is_staged(spark):
     assert not left
     assert spark.conf.get(key) == setting
     assert sorted(map(tuple, table.collect())) == [(k, 100) for k in range(100)]
+
+
+def test_workers_give_up_the_tokenizer_when_another_operator_runs(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(64)], "doc_id long, text string").repartition(8)
+    token_pieces(docs, tokenizer_path()).collect()
+
+    def held(batches):
+        for batch in slices(batches):
+            count = sum(isinstance(x, WordTokenizer) for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([count] * batch.num_rows)], ["held"])
+
+    assert {r.held for r in docs.mapInArrow(held, "held long").collect()} == {0}
+
+
+def test_staged_tables_send_long_texts_in_small_batches(spark):
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    found = [r.bytes for r in staged(texts.mapInArrow(sizes, "bytes long"), "test-batches").collect()]
+    assert sum(found) >= 400 * 100_000 and max(found) < 2 * BATCH_BYTES
